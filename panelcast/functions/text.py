@@ -34,17 +34,24 @@ def canonical_category(col: Column | str) -> Column:
     return F.upper(F.trim(c))
 
 
-def _fixed3(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: "" if v is None or pd.isna(v) else format(float(v), ".3f"))
-
-
-def _short_cut5(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: None if v is None or pd.isna(v) else repr(float(v))[:5])
-
-
-# Python's float formatting rounds from the exact binary value (halves to
-# even) and prints the shortest round-tripping text; the JVM's formatter
-# rounds the shortest decimal text instead, so these two stay in Python.
-# They are applied to report tables of a handful of rows.
-fixed_decimals_3 = F.pandas_udf(_fixed3, T.StringType())
-shortest_text_cut5 = F.pandas_udf(_short_cut5, T.StringType())
+def fixed_decimals_3(col: Column | str) -> Column:
+    """Text with exactly three decimals, rounded from the double's exact
+    binary value (halves to even); null becomes empty text."""
+    def fmt(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: "" if v is None or pd.isna(v) else format(float(v), ".3f"))
+    return F.pandas_udf(fmt, T.StringType())(col)
+
+
+def shortest_text_cut5(col: Column | str) -> Column:
+    """The double's shortest round-tripping text (exponent form below 1e-4),
+    cut, not rounded, to its first five characters."""
+    def cut(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: None if v is None or pd.isna(v) else repr(float(v))[:5])
+    return F.pandas_udf(cut, T.StringType())(col)
+
+
+# Python's float formatting rounds from the exact binary value and prints
+# the shortest round-tripping text; the JVM's formatter rounds the shortest
+# decimal text instead, so these two run as vectorized UDFs. They format
+# report tables of a handful of rows. The worker functions are closures,
+# so they travel with the task instead of requiring this package there.
