@@ -39,12 +39,15 @@ def build_session(master: str = "local[*]", app: str = "panelcast", shuffle_part
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs write intermediate tables, models and stream checkpoints below it.
-    It must be set by whoever owns the session.
+    Jobs write intermediate tables, models and stream checkpoints below it
+    and cut long lineages with ``checkpoint()`` there. When the session
+    names none, a folder under the SQL warehouse (shared storage on a
+    cluster) is used and registered as the checkpoint folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = warehouse.rstrip("/") + "/_panelcast_shared"
     if path.startswith("file:"):
         path = path[len("file:"):]
     if not spark.sparkContext.getCheckpointDir():
