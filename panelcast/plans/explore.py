@@ -414,3 +414,32 @@ FROM clean ORDER BY occurred_at, incident_id LIMIT 5
 """
 
 TOP_CATEGORIES_QUERY_SQL = f"WITH {CLEAN_INCIDENTS_CTE}, {TOP_CATEGORIES_CTE} SELECT * FROM topk"
+
+
+def _describe_sql() -> str:
+    numeric = ["incident_id", "beat", "district", "ward", "community_area", "year", "latitude", "longitude"]
+    textual = ["case_number", "block", "iucr", "primary_type", "description", "location_description", "arrest",
+               "domestic", "fbi_code"]
+    parts = [f"""SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean,
+  CASE WHEN count({c}) >= 2 THEN stddev_samp({c}) END AS std, CAST(min({c}) AS DOUBLE) AS min,
+  quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS p50, quantile_cont({c}, 0.75) AS p75,
+  CAST(max({c}) AS DOUBLE) AS max, CAST(NULL AS BIGINT) AS unique, CAST(NULL AS VARCHAR) AS top,
+  CAST(NULL AS BIGINT) AS freq FROM clean""" for c in numeric]
+    parts += [f"""SELECT '{c}', count({c}), NULL, NULL, NULL, NULL, NULL, NULL, NULL, count(DISTINCT {c}),
+  (SELECT CAST({c} AS VARCHAR) FROM clean WHERE {c} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1),
+  (SELECT count(*) FROM clean WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC LIMIT 1)
+  FROM clean""" for c in textual]
+    return f"WITH {CLEAN_INCIDENTS_CTE}\n" + "\nUNION ALL\n".join(parts)
+
+
+# Summary of each non-time column of the clean table.
+DESCRIBE_COLUMNS_SQL = _describe_sql()
+
+TABLE_SHAPE_PROFILE_SQL = """
+SELECT CAST(column_index AS INTEGER) AS position, column_name,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                      WHEN 'BOOLEAN' THEN 'boolean' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double'
+                      ELSE 'struct<latitude:double,longitude:double>' END AS data_type,
+       (SELECT count(*) FROM incident_feed) AS rows
+FROM duckdb_columns() WHERE table_name = 'incident_feed'
+"""

@@ -134,13 +134,16 @@ def impute_coordinates(grid: DataFrame, seed: int = S.SEED) -> DataFrame:
 
 
 def supervised_panel(clean: DataFrame, k: int = S.TOP_K, cutoff: dt.date = S.CUTOFF,
-                     horizons: int = S.HORIZONS, seed: int = S.SEED) -> DataFrame:
+                     horizons: int = S.HORIZONS, seed: int = S.SEED, impute: bool = True) -> DataFrame:
     """Incidents to the supervised monthly panel.
 
     Shifts are positional over observed periods; each series' first period
-    only feeds the first change and is then removed.
+    only feeds the first change and is then removed. ``impute=False`` skips
+    the coordinate fill for consumers that do not read coordinates.
     """
-    grid = impute_coordinates(dense_grid(cell_aggregates(clean, k)), seed)
+    grid = dense_grid(cell_aggregates(clean, k))
+    if impute:
+        grid = impute_coordinates(grid, seed)
     shifted = add_lags_leads(grid, ("ward", "primary_type"), "period", "count_0", horizons)
     labelled = assign_split(shifted, cutoff)
     return labelled.where(F.col("count_previous").isNotNull()).select(*PANEL_COLUMNS)
@@ -153,6 +156,24 @@ def build_monthly_panel(spark: SparkSession, source: str, **params) -> DataFrame
     return spark.read.parquet(out)
 
 
+def monthly_cell_aggregates(spark: SparkSession, source: str) -> DataFrame:
+    return cell_aggregates(incidents(spark, source))
+
+
+def densify_panel_grid(spark: SparkSession, source: str) -> DataFrame:
+    return dense_grid(cell_aggregates(incidents(spark, source)))
+
+
+def hot_deck_impute_coordinates(spark: SparkSession, source: str, seed: int = S.SEED) -> DataFrame:
+    grid = dense_grid(cell_aggregates(incidents(spark, source)))
+    return impute_coordinates(grid, seed).select("period", "ward", "primary_type", "latitude", "longitude", "count_0")
+
+
+def split_row_counts(spark: SparkSession, source: str) -> DataFrame:
+    panel = supervised_panel(incidents(spark, source), impute=False)
+    return panel.groupBy("split").agg(F.count(F.lit(1)).alias("rows"), F.sum("count_0").alias("total_count"))
+
+
 # ----------------------------------------------------- oracle SQL (DuckDB)
 
 # Latest version per incident: greatest (updated_on, fetched_at), ties between

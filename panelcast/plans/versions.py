@@ -3,12 +3,11 @@ version-change audit and approximate feed statistics."""
 
 from __future__ import annotations
 
-import json
-import os
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from panelcast.functions.timefns import month_start
 from panelcast.operators.approx import distinct_with_exact_small, heavy_hitters
@@ -47,36 +46,41 @@ def batch_bounds(feed: DataFrame, fetched: str = "fetched_at", unit: str = "year
     return [r[0] for r in feed.select(label.alias("b")).distinct().orderBy("b").collect()]
 
 
+def _commits(spark: SparkSession, target: str) -> list:
+    """Committed batches of a target table, oldest first. Each commit is its
+    own one-row JSON file, written after the table version it names."""
+    try:
+        rows = spark.read.schema("seq int, batch string, path string").json(f"{target}/_commits/*").collect()
+    except AnalysisException:
+        return []
+    return sorted(({"seq": r["seq"], "batch": r["batch"], "path": r["path"]} for r in rows), key=lambda d: d["seq"])
+
+
 def upsert_in_batches(spark: SparkSession, feed: DataFrame, target: str, unit: str = "year",
                       key: str = "incident_id") -> DataFrame:
     """Apply the feed to the keyed table at ``target`` in fetch-time order,
     one batch per ``unit`` of arrival time.
 
-    Each batch writes a new table version next to a commit log; a restart
-    reads the log, resumes after the last committed batch and never applies
-    a batch twice. Returns the final version."""
-    log_path = os.path.join(target, "_commits.json")
-    done = []
-    if os.path.exists(log_path):
-        with open(log_path) as fh:
-            done = json.load(fh)
+    Each batch writes a new table version, then a commit record naming it;
+    a restart reads the commits, resumes after the last one and never
+    applies a batch twice. A version written without its commit is simply
+    rewritten. Returns the final version."""
+    done = _commits(spark, target)
     label = F.date_trunc(unit, F.col("fetched_at")).cast("timestamp_ntz")
     current = spark.read.parquet(done[-1]["path"]) if done else None
     applied = {d["batch"] for d in done}
-    for i, b in enumerate(batch_bounds(feed, unit=unit)):
+    for b in batch_bounds(feed, unit=unit):
         tag = b.isoformat()
         if tag in applied:
             continue
+        seq = len(done)
         batch = feed.where(label == F.lit(tag).cast("timestamp_ntz"))
-        merged = merge_batch(current, batch, key)
-        path = os.path.join(target, f"v{len(done):05d}")
-        merged.write.mode("overwrite").parquet(path)
-        done.append({"batch": tag, "path": path})
-        os.makedirs(target, exist_ok=True)
-        tmp = log_path + ".tmp"
-        with open(tmp, "w") as fh:
-            json.dump(done, fh)
-        os.replace(tmp, log_path)
+        path = f"{target}/v{seq:05d}"
+        merge_batch(current, batch, key).write.mode("overwrite").parquet(path)
+        commit = {"seq": seq, "batch": tag, "path": path}
+        (spark.createDataFrame([commit], "seq int, batch string, path string").coalesce(1)
+         .write.mode("overwrite").json(f"{target}/_commits/{seq:05d}"))
+        done.append(commit)
         current = spark.read.parquet(path)
     return current
 
