@@ -274,3 +274,37 @@ WITH {CLEAN_INCIDENTS_CTE}, {TOP_CATEGORIES_CTE}, {CELLS_CTE}, {GRID_CTE}, {SHIF
 SELECT sp.split, count(*) AS rows, CAST(sum(s.count_0) AS BIGINT) AS total_count
 FROM shifted s JOIN splits sp USING (period) WHERE s.pos > 1 GROUP BY sp.split
 """
+
+# Hot-deck fill of both coordinates, reproducing the keyed draws: donors of a
+# column are numbered by (hash bucket of the key, key); a missing value takes
+# donor number stable_hash(seed, column, key) mod donors.
+IMPUTED_CTE = """
+hk AS (SELECT *, CAST(('0x' || substr(md5('42:' || CAST(period AS VARCHAR) || ':' || CAST(ward AS VARCHAR) || ':'
+                  || primary_type), 1, 15)) AS BIGINT) % 64 AS b FROM grid),
+lat_d AS (SELECT latitude AS v, row_number() OVER (ORDER BY b, period, ward, primary_type) - 1 AS i
+          FROM hk WHERE latitude IS NOT NULL),
+lon_d AS (SELECT longitude AS v, row_number() OVER (ORDER BY b, period, ward, primary_type) - 1 AS i
+          FROM hk WHERE longitude IS NOT NULL),
+draws AS (SELECT g.*,
+  CAST(('0x' || substr(md5('42:latitude:' || CAST(period AS VARCHAR) || ':' || CAST(ward AS VARCHAR) || ':'
+        || primary_type), 1, 15)) AS BIGINT) % (SELECT count(*) FROM lat_d) AS lat_i,
+  CAST(('0x' || substr(md5('42:longitude:' || CAST(period AS VARCHAR) || ':' || CAST(ward AS VARCHAR) || ':'
+        || primary_type), 1, 15)) AS BIGINT) % (SELECT count(*) FROM lon_d) AS lon_i
+  FROM grid g),
+imputed AS (SELECT d.* EXCLUDE (latitude, longitude, lat_i, lon_i),
+                   coalesce(d.latitude, la.v) AS latitude, coalesce(d.longitude, lo.v) AS longitude
+            FROM draws d LEFT JOIN lat_d la ON d.latitude IS NULL AND la.i = d.lat_i
+            LEFT JOIN lon_d lo ON d.longitude IS NULL AND lo.i = d.lon_i)
+"""
+
+HOT_DECK_IMPUTE_COORDINATES_SQL = f"""
+WITH {CLEAN_INCIDENTS_CTE}, {TOP_CATEGORIES_CTE}, {CELLS_CTE}, {GRID_CTE}, {IMPUTED_CTE}
+SELECT period, ward, primary_type, latitude, longitude, count_0 FROM imputed
+"""
+
+BUILD_MONTHLY_PANEL_SQL = f"""
+WITH {CLEAN_INCIDENTS_CTE}, {TOP_CATEGORIES_CTE}, {CELLS_CTE}, {GRID_CTE}, {IMPUTED_CTE}, {SHIFTED_CTE}, {SPLITS_CTE}
+SELECT s.period, s.year, s.month, s.ward, s.primary_type, i.latitude, i.longitude, s.delta_count, s.count_0,
+       s.count_1, s.count_2, s.count_3, s.count_4, sp.split
+FROM shifted s JOIN splits sp USING (period) JOIN imputed i USING (period, ward, primary_type) WHERE s.pos > 1
+"""
