@@ -39,11 +39,19 @@ def gbt(label: str = "label", prediction: str = "prediction", trees: int = S.GBT
                         featureSubsetStrategy=feature_subset, maxBins=max_bins, seed=seed, checkpointInterval=10)
 
 
-def fit_pipeline(train: DataFrame, features: Sequence[str], regressor: GBTRegressor) -> PipelineModel:
+def fit_pipeline(train: DataFrame, features: Sequence[str], regressor: GBTRegressor,
+                 rows_per_task: int = 250_000) -> PipelineModel:
     """Assemble ``features`` and fit ``regressor`` on a cached copy of the
-    training rows (boosting reads them once per tree level)."""
+    training rows (boosting reads them once per tree level).
+
+    Boosting runs several small jobs per tree, so task count, not data,
+    dominates on small frames: the cached copy keeps one partition per
+    ``rows_per_task`` rows (never more than it had), which leaves large
+    frames spread over the cluster."""
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error")
-    data = train.persist()
+    n = train.count()
+    parts = max(1, min(train.rdd.getNumPartitions(), -(-n // rows_per_task)))
+    data = train.coalesce(parts).persist()
     try:
         return Pipeline(stages=[assembler, regressor]).fit(data)
     finally:
