@@ -164,15 +164,21 @@ def train_network(df: DataFrame, x_cols: Sequence[str], y_cols: Sequence[str], h
     """Data-parallel training of an MLP (one ReLU hidden layer, linear
     outputs, mean squared error, Adam) by per-epoch model averaging.
 
-    Rows are hashed into ``shards`` fixed parts so the result depends only
-    on the data and the seed. Each task streams its Arrow batches and
+    Rows are hashed into ``shards`` fixed parts and ordered within each by
+    the same hash (then their values), so the result depends only on the
+    data and the seed, not on how the input was partitioned. Each task
+    streams its Arrow batches and
     shuffles mini-batches within a batch, so its memory is one batch and
     the weights, whatever the shard size."""
     spark = df.sparkSession
     xs, ys = list(x_cols), list(y_cols)
     data = (df.select(*[F.col(c).cast("double") for c in xs + ys])
-            .withColumn("_shard", F.pmod(F.xxhash64(*[F.col(c) for c in xs + ys], F.lit(seed)), F.lit(shards)))
-            .repartition(shards, "_shard").persist())
+            .withColumn("_h", F.xxhash64(*[F.col(c) for c in xs + ys], F.lit(seed)))
+            .withColumn("_shard", F.pmod(F.col("_h"), F.lit(shards)))
+            .repartition(shards, "_shard")
+            .sortWithinPartitions("_h", *xs, *ys)
+            .drop("_h")
+            .persist())
     weights = init_weights(len(xs), hidden, len(ys), seed)
     try:
         for epoch in range(epochs):

@@ -106,16 +106,18 @@ def hot_deck_impute(df: DataFrame, cols: Sequence[str], key: Sequence[str], seed
     """
     out = df
     for c in cols:
-        donors = number_rows(out.where(F.col(c).isNotNull()).select(*key, c), list(key), "_i", buckets, seed)
+        # Imputing one column leaves the others as they were, so every
+        # column takes its donors from the input.
+        donors = number_rows(df.where(F.col(c).isNotNull()).select(*key, c), list(key), "_i", buckets, seed)
         donors = donors.select(F.col("_i"), F.col(c).alias("_donor"))
-        n = donors.agg(F.count(F.lit(1)).alias("_nd"))
-        draw = F.pmod(stable_hash(F.lit(seed), F.lit(c), *[F.col(k) for k in key]), F.col("_nd"))
-        missing = (out.where(F.col(c).isNull()).crossJoin(F.broadcast(n)).where(F.col("_nd") > 0)
+        n = donors.agg(F.count(F.lit(1))).scalar()
+        # Without donors the draw is null, the join finds nothing and the value stays null.
+        draw = F.when(n > 0, F.pmod(stable_hash(F.lit(seed), F.lit(c), *[F.col(k) for k in key]), n))
+        missing = (out.where(F.col(c).isNull())
                    .withColumn("_i", draw).join(donors, "_i", "left")
-                   .withColumn(c, F.col("_donor")).drop("_i", "_donor", "_nd"))
+                   .withColumn(c, F.col("_donor")).drop("_i", "_donor"))
         kept = out.where(F.col(c).isNotNull())
-        nothing = out.where(F.col(c).isNull()).crossJoin(F.broadcast(n)).where(F.col("_nd") == 0).drop("_nd")
-        out = kept.unionByName(missing).unionByName(nothing)
+        out = kept.unionByName(missing)
     return out
 
 
@@ -144,18 +146,15 @@ def add_lags_leads(panel: DataFrame, keys: Sequence[str], order: str = "period",
 def split_labels(periods: DataFrame, cutoff: dt.date, period: str = "period") -> DataFrame:
     """Split label of each distinct period: the latest is ``incomplete``, the
     one before it ``forecast``; others are ``train`` before ``cutoff`` and
-    ``validate`` from it. The latest two come from a one-row aggregate over
-    the distinct periods, broadcast back, so no window spans the table."""
+    ``validate`` from it. The latest two are ranked over the distinct
+    periods only (one row per month), so no window spans the table."""
     dom = periods.select(period).distinct()
-    latest = dom.agg(F.max(period).alias("_p1"))
-    second = (dom.crossJoin(F.broadcast(latest)).where(F.col(period) < F.col("_p1"))
-              .agg(F.max(period).alias("_p2")))
-    bounds = latest.crossJoin(second)
-    label = (F.when(F.col(period) == F.col("_p1"), "incomplete")
-             .when(F.col(period) == F.col("_p2"), "forecast")
+    rank = F.when(F.col(period).isNotNull(), F.row_number().over(Window.orderBy(F.desc_nulls_last(period))))
+    label = (F.when(F.col("_rank") == 1, "incomplete")
+             .when(F.col("_rank") == 2, "forecast")
              .when(F.col(period) < F.lit(cutoff), "train")
              .otherwise("validate"))
-    return dom.crossJoin(F.broadcast(bounds)).select(period, label.alias("split"))
+    return dom.withColumn("_rank", rank).select(period, label.alias("split"))
 
 
 def assign_split(panel: DataFrame, cutoff: dt.date, period: str = "period") -> DataFrame:

@@ -47,11 +47,11 @@ def series_calendar(df: DataFrame, keys: Sequence[str] = SERIES, period: str = "
                     bounds: DataFrame | None = None) -> DataFrame:
     """Every series of ``df`` x every month from the global first to last
     period. Each series expands its own months with ``sequence``; the
-    bounds are a one-row aggregate, broadcast."""
+    bounds come from a one-row aggregate, as scalar subqueries."""
     b = bounds if bounds is not None else period_bounds(df, period)
+    lo, hi = b.select("_lo").scalar(), b.select("_hi").scalar()
     series = df.select(*keys).distinct()
-    return series.crossJoin(F.broadcast(b)).select(
-        *keys, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias(period))
+    return series.select(*keys, F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).alias(period))
 
 
 def contiguous_counts(latest: DataFrame, value: str = "incident_count", keys: Sequence[str] = SERIES,

@@ -119,9 +119,8 @@ def incident_time_range(spark: SparkSession, source: str) -> DataFrame:
 
 def category_frequencies(spark: SparkSession, source: str) -> DataFrame:
     counts = value_counts(incidents(spark, source), "primary_type", "incidents")
-    total = counts.agg(F.sum("incidents").alias("_t"))
-    return counts.crossJoin(F.broadcast(total)).select(
-        "primary_type", "incidents", (F.col("incidents") / F.col("_t")).alias("share"))
+    total = counts.agg(F.sum("incidents")).scalar()
+    return counts.select("primary_type", "incidents", (F.col("incidents") / total).alias("share"))
 
 
 def top_categories(spark: SparkSession, source: str, k: int = S.TOP_K) -> DataFrame:
