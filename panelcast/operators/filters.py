@@ -63,19 +63,17 @@ def last_complete_month(df: DataFrame, ts: str, inclusive_end: bool = True,
 
     The latest time is taken over rows with both ``located`` columns present.
     With ``inclusive_end`` the exact midnight opening the latest month is
-    kept too. The bound is a one-row aggregate joined back by broadcast, so
-    nothing is collected.
+    kept too. The bounds are scalar subqueries over a one-row aggregate, so
+    nothing is collected and the range is a plain filter.
     """
     base = df
     if located:
         base = df.where(F.col(located[0]).isNotNull() & F.col(located[1]).isNotNull())
-    bound = base.agg(month_start(F.max(ts)).alias("_m")).select(
-        F.col("_m").cast("timestamp_ntz").alias("_hi"),
-        F.add_months(F.col("_m"), -1).cast("timestamp_ntz").alias("_lo"),
-    )
-    upper = (F.col(ts) <= F.col("_hi")) if inclusive_end else (F.col(ts) < F.col("_hi"))
-    return (base.join(F.broadcast(bound), (F.col(ts) >= F.col("_lo")) & upper, "inner")
-            .drop("_lo", "_hi"))
+    latest_month = base.agg(month_start(F.max(ts)).alias("_m"))
+    hi = latest_month.select(F.col("_m").cast("timestamp_ntz")).scalar()
+    lo = latest_month.select(F.add_months(F.col("_m"), -1).cast("timestamp_ntz")).scalar()
+    upper = (F.col(ts) <= hi) if inclusive_end else (F.col(ts) < hi)
+    return base.where((F.col(ts) >= lo) & upper)
 
 
 def sample_n(df: DataFrame, n: int, key: str, seed: int) -> DataFrame:

@@ -9,7 +9,9 @@ versions are few, so no key can grow a hot group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 VERSION_ORDER = ("updated_on", "fetched_at")
@@ -44,6 +46,32 @@ def latest_version(df: DataFrame, key: str = "incident_id", order: tuple[str, ..
     return out.select(*picked)
 
 
+def latest_version_columns(df: DataFrame, cols: Sequence[str], key: str = "incident_id",
+                           order: tuple[str, ...] = VERSION_ORDER) -> DataFrame:
+    """``latest_version(df, key, order)`` cut to ``key`` and ``cols``, reading
+    only those columns and ``order`` from the scan.
+
+    The newest rows of each key (greatest ``order``) are kept with one
+    window on the key. Where they agree on ``cols`` (one row, or copies),
+    that is the answer. Keys whose newest rows disagree on ``cols`` are the
+    only ones whose whole rows matter, so only they are resolved by the
+    whole-row rule. A count over the pruned rows finds whether any exist,
+    and the wide read happens only then.
+    """
+    cols = [c for c in cols if c != key]
+    newest = F.max(_order(order)).over(Window.partitionBy(key))
+    top = (df.select(key, *order, *cols).withColumn("_o", newest)
+           .where(_order(order).eqNullSafe(F.col("_o"))))
+    picked = top.groupBy(key).agg(F.count_distinct(F.struct(*[F.col(c) for c in cols])).alias("_d"),
+                                  F.max(F.struct(*[F.col(c) for c in cols])).alias("_v"))
+    agreed = picked.where(F.col("_d") <= 1).select(key, *[F.col(f"_v.{c}").alias(c) for c in cols])
+    disputed = picked.where(F.col("_d") > 1).select(key)
+    if disputed.isEmpty():
+        return agreed
+    wide = latest_version(df.join(disputed, key, "left_semi"), key, order).select(key, *cols)
+    return agreed.unionByName(wide)
+
+
 def merge_latest(current: DataFrame | None, batch: DataFrame, key: str = "incident_id",
                  order: tuple[str, ...] = VERSION_ORDER) -> DataFrame:
     """Merge a batch of deliveries into a keyed table of current versions.

@@ -112,19 +112,19 @@ def lookback_filter_incidents(spark: SparkSession, source: str) -> DataFrame:
 
 def incident_time_range(spark: SparkSession, source: str) -> DataFrame:
     raw = time_range(read_incident_feed(spark, source), "occurred_at", "raw")
-    return raw.unionByName(time_range(incidents(spark, source), "occurred_at", "clean"))
+    return raw.unionByName(time_range(incidents(spark, source, ["occurred_at"]), "occurred_at", "clean"))
 
 
 # --------------------------------------------------------- clean table
 
 def category_frequencies(spark: SparkSession, source: str) -> DataFrame:
-    counts = value_counts(incidents(spark, source), "primary_type", "incidents")
+    counts = value_counts(incidents(spark, source, ["primary_type"]), "primary_type", "incidents")
     total = counts.agg(F.sum("incidents")).scalar()
     return counts.select("primary_type", "incidents", (F.col("incidents") / total).alias("share"))
 
 
 def top_categories(spark: SparkSession, source: str, k: int = S.TOP_K) -> DataFrame:
-    return top_k_values(incidents(spark, source), "primary_type", k, "incidents")
+    return top_k_values(incidents(spark, source, ["primary_type"]), "primary_type", k, "incidents")
 
 
 def top_group(df: DataFrame, key: str, count_name: str = "total") -> DataFrame:
@@ -134,7 +134,7 @@ def top_group(df: DataFrame, key: str, count_name: str = "total") -> DataFrame:
 
 
 def top_ward_for_category(spark: SparkSession, source: str, category: str = "THEFT") -> DataFrame:
-    rows = incidents(spark, source).where(F.col("primary_type") == category)
+    rows = incidents(spark, source, ["primary_type", "ward"]).where(F.col("primary_type") == category)
     return top_group(rows, "ward", "total")
 
 
@@ -143,34 +143,39 @@ def describe_incident_columns(spark: SparkSession, source: str) -> DataFrame:
 
 
 def daily_incident_counts(spark: SparkSession, source: str) -> DataFrame:
-    return resample(incidents(spark, source), "occurred_at", "day")
+    return resample(incidents(spark, source, ["occurred_at"]), "occurred_at", "day")
 
 
 def weekly_incident_counts(spark: SparkSession, source: str) -> DataFrame:
-    return resample(incidents(spark, source), "occurred_at", "week")
+    return resample(incidents(spark, source, ["occurred_at"]), "occurred_at", "week")
 
 
 def monthly_incident_counts(spark: SparkSession, source: str) -> DataFrame:
-    return resample(incidents(spark, source), "occurred_at", "month")
+    return resample(incidents(spark, source, ["occurred_at"]), "occurred_at", "month")
 
 
 def ward_monthly_counts_by_category(spark: SparkSession, source: str, category: str = "THEFT") -> DataFrame:
-    rows = incidents(spark, source).where((F.col("primary_type") == category) & F.col("ward").isNotNull())
+    rows = incidents(spark, source, ["occurred_at", "primary_type", "ward"]).where(
+        (F.col("primary_type") == category) & F.col("ward").isNotNull())
     return resample(rows, "occurred_at", "month", keys=("ward",))
 
 
+# Clean-table columns of the located-incident queries.
+LOCATED = ("occurred_at", "primary_type", "latitude", "longitude")
+
+
 def last_complete_month_incidents(spark: SparkSession, source: str) -> DataFrame:
-    rows = last_complete_month(incidents(spark, source), "occurred_at", inclusive_end=True)
+    rows = last_complete_month(incidents(spark, source, LOCATED), "occurred_at", inclusive_end=True)
     return rows.select("incident_id", "occurred_at", "primary_type", "latitude", "longitude")
 
 
 def calendar_month_incidents(spark: SparkSession, source: str, year: int = 2024, month: int = 12) -> DataFrame:
-    return calendar_month(incidents(spark, source), "occurred_at", year, month).select(
+    return calendar_month(incidents(spark, source, ["occurred_at", "primary_type", "ward"]), "occurred_at", year, month).select(
         "incident_id", "occurred_at", "primary_type", "ward")
 
 
 def spatial_grid_histogram(spark: SparkSession, source: str) -> DataFrame:
-    return grid_histogram(incidents(spark, source), "longitude", "latitude", **BOX)
+    return grid_histogram(incidents(spark, source, ["latitude", "longitude"]), "longitude", "latitude", **BOX)
 
 
 def recent_category_density(spark: SparkSession, source: str, category: str = "THEFT") -> DataFrame:
@@ -180,7 +185,7 @@ def recent_category_density(spark: SparkSession, source: str, category: str = "T
 
 def sample_located_points(spark: SparkSession, source: str, n: int = 10000, seed: int = S.SEED,
                           ref_lat: float = S.REF_LAT) -> DataFrame:
-    located = incidents(spark, source).dropna(subset=["latitude", "longitude", "ward"])
+    located = incidents(spark, source, ["latitude", "longitude", "ward"]).dropna(subset=["latitude", "longitude", "ward"])
     return map_points(sample_n(located, n, "incident_id", seed), "longitude", "latitude", ref_lat).select(
         "incident_id", "x", "y", "ward", "aspect")
 

@@ -22,7 +22,7 @@ from panelcast.operators.filters import exclude_values, lookback_filter
 from panelcast.operators.panel import (
     add_lags_leads, aggregate_cells, assign_split, densify, hot_deck_impute, keep_top_k, top_k_values,
 )
-from panelcast.operators.versions import latest_version
+from panelcast.operators.versions import latest_version, latest_version_columns
 from panelcast.session import work_path
 from panelcast.sources.tables import read_incident_feed
 
@@ -34,18 +34,29 @@ CLEAN_COLUMNS = [
 TEXT_CLEANED = ("description", "location_description")
 
 
-def _shape_clean(df: DataFrame) -> DataFrame:
-    return df.select(*[single_line(c).alias(c) if c in TEXT_CLEANED else F.col(c) for c in CLEAN_COLUMNS])
+def _shape_clean(df: DataFrame, columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
+    return df.select(*[single_line(c).alias(c) if c in TEXT_CLEANED else F.col(c) for c in columns])
 
 
 def clean_incidents(feed: DataFrame, as_of: dt.datetime = S.AS_OF, since: dt.datetime | None = S.WINDOW_START,
-                    days: int = S.LOOKBACK_DAYS, deny: Sequence[str] = S.DENY_LIST) -> DataFrame:
+                    days: int = S.LOOKBACK_DAYS, deny: Sequence[str] = S.DENY_LIST,
+                    columns: Sequence[str] | None = None) -> DataFrame:
     """Current version of each incident, kept when it occurred inside the
     history window and its category is not deny-listed. The window opens at
-    ``since``, or ``days`` before ``as_of`` when ``since`` is None."""
-    current = latest_version(feed, "incident_id")
+    ``since``, or ``days`` before ``as_of`` when ``since`` is None.
+
+    With ``columns``, only those columns of the clean table are returned,
+    and the feed scan reads little more than them (see
+    ``latest_version_columns``); the rows are the same."""
+    if columns is None:
+        current = latest_version(feed, "incident_id")
+        out_cols = CLEAN_COLUMNS
+    else:
+        out_cols = [c for c in CLEAN_COLUMNS if c in set(columns) | {"incident_id"}]
+        needed = [c for c in CLEAN_COLUMNS if c in set(out_cols) | {"occurred_at", "primary_type"}]
+        current = latest_version_columns(feed, needed, "incident_id")
     kept = exclude_values(lookback_filter(current, "occurred_at", as_of, days, since), "primary_type", deny)
-    return _shape_clean(kept)
+    return _shape_clean(kept, out_cols)
 
 
 def run_ingest(spark: SparkSession, feed: DataFrame, out_path: str, as_of: dt.datetime = S.AS_OF,
@@ -98,9 +109,14 @@ def ingest_incident_feed(spark: SparkSession, source: str, **params) -> DataFram
     return spark.read.parquet(out)
 
 
-def incidents(spark: SparkSession, source: str) -> DataFrame:
-    """The clean incident table as a lazy plan over the feed."""
-    return clean_incidents(read_incident_feed(spark, source))
+def incidents(spark: SparkSession, source: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The clean incident table as a plan over the feed; ``columns`` cuts
+    it (and the scan) to what a query reads."""
+    return clean_incidents(read_incident_feed(spark, source), columns=columns)
+
+
+# Clean-table columns the monthly panel reads.
+PANEL_INPUT = ("occurred_at", "primary_type", "ward", "arrest", "domestic", "latitude", "longitude")
 
 
 # ---------------------------------------------------------------- panel
@@ -152,25 +168,25 @@ def supervised_panel(clean: DataFrame, k: int = S.TOP_K, cutoff: dt.date = S.CUT
 def build_monthly_panel(spark: SparkSession, source: str, **params) -> DataFrame:
     """Panel job: writes the supervised panel and returns it."""
     out = work_path(spark, source, "monthly_panel")
-    supervised_panel(incidents(spark, source), **params).write.mode("overwrite").parquet(out)
+    supervised_panel(incidents(spark, source, PANEL_INPUT), **params).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
 def monthly_cell_aggregates(spark: SparkSession, source: str) -> DataFrame:
-    return cell_aggregates(incidents(spark, source))
+    return cell_aggregates(incidents(spark, source, PANEL_INPUT))
 
 
 def densify_panel_grid(spark: SparkSession, source: str) -> DataFrame:
-    return dense_grid(cell_aggregates(incidents(spark, source)))
+    return dense_grid(cell_aggregates(incidents(spark, source, PANEL_INPUT)))
 
 
 def hot_deck_impute_coordinates(spark: SparkSession, source: str, seed: int = S.SEED) -> DataFrame:
-    grid = dense_grid(cell_aggregates(incidents(spark, source)))
+    grid = dense_grid(cell_aggregates(incidents(spark, source, PANEL_INPUT)))
     return impute_coordinates(grid, seed).select("period", "ward", "primary_type", "latitude", "longitude", "count_0")
 
 
 def split_row_counts(spark: SparkSession, source: str) -> DataFrame:
-    panel = supervised_panel(incidents(spark, source), impute=False)
+    panel = supervised_panel(incidents(spark, source, PANEL_INPUT), impute=False)
     return panel.groupBy("split").agg(F.count(F.lit(1)).alias("rows"), F.sum("count_0").alias("total_count"))
 
 
