@@ -33,6 +33,16 @@ def top_k_values(df: DataFrame, col: str, k: int, count_name: str = "incidents")
     return top.select(F.row_number().over(w).cast("int").alias("rank"), col, count_name)
 
 
+def top_k_cells(cells: DataFrame, col: str, k: int, count_name: str = "count_0") -> DataFrame:
+    """Cells of the ``k`` values of ``col`` with the largest summed
+    ``count_name``, ties by ascending value: the same values ``top_k_values``
+    finds on the rows behind the cells when every row, null keys included,
+    is in some cell. At most ``k`` values, broadcast to a semi-join."""
+    totals = cells.where(F.col(col).isNotNull()).groupBy(col).agg(F.sum(count_name).alias("_n"))
+    top = totals.orderBy(F.desc("_n"), F.asc(col)).limit(k).select(col)
+    return cells.join(F.broadcast(top), col, "left_semi").select(*cells.columns)
+
+
 def keep_top_k(df: DataFrame, col: str, k: int) -> DataFrame:
     """Rows whose ``col`` is among the ``k`` most frequent values. The kept
     values are at most ``k`` rows, so they are broadcast to a semi-join."""
@@ -42,12 +52,16 @@ def keep_top_k(df: DataFrame, col: str, k: int) -> DataFrame:
 
 def aggregate_cells(df: DataFrame, ts: str = "occurred_at", keys: Sequence[str] = ("ward", "primary_type"),
                     rates: Sequence[tuple[str, str]] = (("arrest", "arrest_rate"), ("domestic", "domestic_rate")),
-                    means: Sequence[str] = ("latitude", "longitude"), count_name: str = "count_0") -> DataFrame:
+                    means: Sequence[str] = ("latitude", "longitude"), count_name: str = "count_0",
+                    keep_null_keys: bool = False) -> DataFrame:
     """Per (period, keys): flag rates over non-null flags, means over non-null
-    values and the number of rows. Rows with any null key are dropped."""
-    base = df.where(F.col(ts).isNotNull())
-    for k in keys:
-        base = base.where(F.col(k).isNotNull())
+    values and the number of rows. Rows with any null key are dropped,
+    unless ``keep_null_keys`` makes null a group of its own."""
+    base = df
+    if not keep_null_keys:
+        base = base.where(F.col(ts).isNotNull())
+        for k in keys:
+            base = base.where(F.col(k).isNotNull())
     aggs = [F.avg(F.col(flag).cast("double")).alias(name) for flag, name in rates]
     aggs += [F.avg(F.col(m)).alias(m) for m in means]
     aggs.append(F.count(F.lit(1)).alias(count_name))

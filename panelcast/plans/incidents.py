@@ -20,10 +20,10 @@ from panelcast.functions.text import single_line
 from panelcast.functions.timefns import lookback_start, ntz_literal
 from panelcast.operators.filters import exclude_values, lookback_filter
 from panelcast.operators.panel import (
-    add_lags_leads, aggregate_cells, assign_split, densify, hot_deck_impute, keep_top_k, top_k_values,
+    add_lags_leads, aggregate_cells, assign_split, densify, hot_deck_impute, top_k_cells, top_k_values,
 )
 from panelcast.operators.versions import latest_version, latest_version_columns
-from panelcast.session import work_path
+from panelcast.session import shared_dir, work_path
 from panelcast.sources.tables import read_incident_feed
 
 CLEAN_COLUMNS = [
@@ -128,8 +128,16 @@ PANEL_COLUMNS = [
 
 
 def cell_aggregates(clean: DataFrame, k: int = S.TOP_K) -> DataFrame:
-    """Top-``k`` category incidents aggregated per (period, ward, category)."""
-    return aggregate_cells(keep_top_k(clean, "primary_type", k))
+    """Top-``k`` category incidents aggregated per (period, ward, category).
+
+    One pass over the clean table: every row goes into a cell (null keys
+    too), and the cells, bounded by months x wards x categories, are
+    checkpointed to the shared folder. The top ``k`` categories are then
+    found from the cell totals, and the grid, split and lag steps read the
+    checkpoint instead of rescanning the feed."""
+    shared_dir(clean.sparkSession)
+    every = aggregate_cells(clean, keep_null_keys=True).checkpoint(eager=True)
+    return top_k_cells(every, "primary_type", k).where(F.col("period").isNotNull() & F.col("ward").isNotNull())
 
 
 def dense_grid(cells: DataFrame) -> DataFrame:
