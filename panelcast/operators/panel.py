@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.hashing import stable_hash
@@ -68,20 +68,30 @@ def aggregate_cells(df: DataFrame, ts: str = "occurred_at", keys: Sequence[str]
     return base.groupBy(month_start(ts).alias("period"), *keys).agg(*aggs)
 
 
+def domain_array(df: DataFrame, col: str) -> Column:
+    """Distinct values of ``col`` as one sorted array, null last when present:
+    a scalar subquery, for domains known to be small (months, wards, the top
+    categories), so a grid can be built by exploding it onto rows."""
+    values = F.sort_array(F.collect_set(col))
+    with_null = F.concat(values, F.array(F.lit(None).cast(df.schema[col].dataType)))
+    return df.select(F.when(F.max(F.col(col).isNull()), with_null).otherwise(values)).scalar()
+
+
 def densify(cells: DataFrame, dims: Sequence[str] = ("period", "ward", "primary_type"),
             fill: dict | None = None) -> DataFrame:
     """Pad ``cells`` to the product of each dimension's observed values.
 
     Grid points without a cell get ``fill`` values (``count_0`` = 0 by
-    default) and nulls elsewhere. The domains are distinct values of a
-    panel-sized table; the grid is their product, built as a cross join of
-    the small domains and joined to the cells on all dimensions.
+    default) and nulls elsewhere. The first dimension's distinct values stay
+    a distributed table; every later dimension's distinct values are one
+    sorted array (a scalar subquery over the panel-sized cells: months of
+    history, wards, the top categories), exploded onto each row. The grid is
+    then joined to the cells on all dimensions.
     """
     fill = {"count_0": 0} if fill is None else fill
-    grid = None
-    for d in dims:
-        dom = cells.select(d).distinct()
-        grid = dom if grid is None else grid.crossJoin(dom)
+    grid = cells.select(dims[0]).distinct()
+    for d in dims[1:]:
+        grid = grid.withColumn(d, F.explode(domain_array(cells, d)))
     out = grid.join(cells, list(dims), "left")
     for col, value in fill.items():
         out = out.withColumn(col, F.coalesce(F.col(col), F.lit(value)))

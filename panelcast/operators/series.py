@@ -15,6 +15,8 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.operators.panel import domain_array
+
 SERIES = ("city_id", "ward", "primary_type")
 
 
@@ -123,15 +125,15 @@ def dense_by_group(latest: DataFrame, group: str = "city_id", dims: Sequence[str
 
     The per-group products join on ``group`` only after each dimension is
     reduced to distinct values, so a group's join input is its domain
-    sizes, not its row count. Periods are a small distinct table.
+    sizes, not its row count. Periods are a small sorted array, exploded
+    onto each grid row instead of a cross join.
     """
     grid = None
     for d in dims:
         dom = latest.select(group, d).distinct()
         grid = dom if grid is None else grid.join(dom, group)
-    periods = latest.select(period).distinct()
-    # Distinct months of the table: one row per month of history.
-    grid = grid.crossJoin(F.broadcast(periods))
+    # Distinct months of the table, one array element per month of history.
+    grid = grid.withColumn(period, F.explode(domain_array(latest, period)))
     present = latest.select(group, *dims, period, F.col(value).alias("_val"), F.lit(True).alias("observed"))
     out = grid.join(present, [group, *dims, period], "left")
     return out.select(group, *dims, period,
