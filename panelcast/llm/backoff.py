@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.tables import read
-from panelcast.llm.words import ngrams, split_words
+from panelcast.llm.words import ngrams, slices, split_words
 
 ORDER, BACKOFF = 3, 0.4
 #: Words in a block of documents, and distinct n-grams of blocks in a shard.
 #: A shard tells n-grams apart by 32 bits, so about one in a thousand shares
 #: its count with another; this share does not grow with the data.
-BLOCK_WORDS, SHARD_NGRAMS = 1_500_000, 4_000_000
+BLOCK_WORDS, SHARD_NGRAMS = 1_000_000, 4_000_000
 
 
 def _codes(texts: pa.Array, order: int, shards: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
@@ -86,8 +86,19 @@ def backoff_scores(counts: list[np.ndarray], owners: list[np.ndarray], texts: in
     return np.bincount(owners[0], np.log(score), minlength=texts)
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """32-bit counts, first all lowest bytes and so on: most of the higher
+    ones are zero, which shuffles compress away."""
+    return np.minimum(counts, 0xFFFFFFFF).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(parts: list[bytes]) -> np.ndarray:
+    empty = np.zeros(0, np.int64)
+    return np.concatenate([empty, *(np.frombuffer(p, np.uint8).reshape(4, -1).T.copy().view("<u4")[:, 0] for p in parts)])
+
+
 def _word_count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         yield pa.RecordBatch.from_pydict({"n": [len(split_words(batch["text"]).hashes)]})
 
 
@@ -107,29 +118,28 @@ def score_documents(documents: DataFrame, order: int = ORDER) -> DataFrame:
         codes, counts = _counted(np.concatenate(codes))
         cuts = np.searchsorted(codes, np.arange(shards + 1, dtype=np.uint64) << np.uint64(32))
         rows = [
-            {"block": group["block"][0].as_py(), "shard": k, "ngrams": codes[a:b].astype("<u4").tobytes(), "counts": counts[a:b].astype("<u4").tobytes()}
+            {"block": group["block"][0].as_py(), "shard": k, "ngrams": codes[a:b].astype("<u4").tobytes(), "counts": _packed(counts[a:b])}
             for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b
         ]
         return pa.Table.from_pylist(rows, schema=_COUNTED)
 
     def add_up(group: pa.Table) -> pa.Table:
         parts = [np.frombuffer(x, "<u4") for x in group["ngrams"].to_pylist()]
-        counts = np.frombuffer(b"".join(group["counts"].to_pylist()), "<u4")
+        counts = _unpacked(group["counts"].to_pylist())
         joined = np.concatenate(parts)
         sort = np.argsort(joined, kind="stable")
         first = _runs(joined[sort])
-        sums = np.add.reduceat(counts[sort].astype(np.int64), first)
+        sums = np.add.reduceat(counts[sort], first)
         totals = np.empty(len(joined), np.int64)
         totals[sort] = np.repeat(sums, np.diff(np.append(first, len(joined))))
         ends = np.cumsum([len(p) for p in parts])[:-1]
-        packed = [x.astype("<u4").tobytes() for x in np.split(np.minimum(totals, 0xFFFFFFFF), ends)]
+        packed = [_packed(x) for x in np.split(totals, ends)]
         return pa.table({"block": group["block"], "shard": group["shard"], "totals": pa.array(packed, pa.binary())})
 
     def score(group: pa.Table, answers: pa.Table) -> pa.Table:
         codes, owners = _codes(group["text"].combine_chunks(), order, shards)
         known, _ = _counted(np.concatenate(codes))
-        packed = answers.sort_by("shard")["totals"].to_pylist()
-        totals = np.frombuffer(b"".join(packed), "<u4").astype(np.int64)
+        totals = _unpacked(answers.sort_by("shard")["totals"].to_pylist())
         counts = []
         for own, owner in zip(codes, owners, strict=True):
             entries = np.searchsorted(known, own)
@@ -137,6 +147,8 @@ def score_documents(documents: DataFrame, order: int = ORDER) -> DataFrame:
         words = np.bincount(owners[0], minlength=len(group))
         sums = backoff_scores(counts, owners, len(group), total - words)
         means = np.divide(sums, words, out=np.full(len(words), np.nan), where=words > 0)
+        if not len(words):
+            return pa.Table.from_pylist([], schema=_SCORED)
         return pa.table({"doc_id": group["doc_id"], "words": words, "log_score": sums, "mean_log_score": pa.array(means, from_pandas=True)})
 
     counted = blocked.groupBy("block").applyInArrow(collect, "block long, shard long, ngrams binary, counts binary")
@@ -146,6 +158,7 @@ def score_documents(documents: DataFrame, order: int = ORDER) -> DataFrame:
     )
 
 
+_SCORED = pa.schema([("doc_id", pa.int64()), ("words", pa.int64()), ("log_score", pa.float64()), ("mean_log_score", pa.float64())])
 _COUNTED = pa.schema([("block", pa.int64()), ("shard", pa.int64()), ("ngrams", pa.binary()), ("counts", pa.binary())])
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.tables import read
+from panelcast.llm.words import slices
 
 KINDS = ["email", "ip", "card", "phone"]
 #: The fit reads at most so many documents of at most so many characters.
@@ -207,7 +208,7 @@ def _each_batch(documents: DataFrame, make: Callable[[pa.RecordBatch, list], pa.
     field = documents.sparkSession.sparkContext.broadcast(fitted_field(documents))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = [t or "" for t in batch["text"].to_pylist()]
             yield make(batch, find_spans(texts, field.value))
 

@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.storage import saved
 from panelcast.llm.tables import read
-from panelcast.llm.words import PRIME, split_words
+from panelcast.llm.words import PRIME, slices, split_words
 
 ORDER = 3
 #: The fit reads at most so many trusted documents of at most so many
 #: characters each. This bounds the model; all else covers every document.
-SAMPLE_ROWS, SAMPLE_CHARS = 6000, 20_000
+SAMPLE_ROWS, SAMPLE_CHARS = 4000, 10_000
 PRIOR_WORDS = 20
 #: The limit: this quantile of the trusted documents, moved away from their
 #: median by a share of the distance between the two.
@@ -158,7 +158,7 @@ def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     models = documents.sparkSession.sparkContext.broadcast(fitted)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             langs = batch["lang"].to_numpy(zero_copy_only=False)
             nll, words = np.full(len(langs), np.nan), np.zeros(len(langs), np.int64)
             for lang, levels in models.value.items():

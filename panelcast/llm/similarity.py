@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.classes import connected
 from panelcast.llm.storage import saved
 from panelcast.llm.tables import read
-from panelcast.llm.words import PRIME, mix, shingles, split_words
+from panelcast.llm.words import PRIME, mix, shingles, slices, split_words
 
 SIMILAR, RECALL = 0.8, 0.999
 #: Sampled tokens of a text, and steps before the first buckets.
@@ -189,7 +189,7 @@ def link_similar(documents: DataFrame) -> DataFrame:
     keyed = texts.withColumn("digest", F.unhex(F.md5("text")))
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             tokens = sampled_tokens(batch["text"])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["digest"], pa.array([row.tobytes() for row in tokens], pa.binary())], ["doc_id", "digest", "tokens"])
 

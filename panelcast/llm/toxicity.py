@@ -23,17 +23,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.tables import read
-from panelcast.llm.words import _hash_runs, split_words
+from panelcast.llm.words import _hash_runs, slices, split_words
 
 #: The fit reads at most so many labelled documents of at most so many
 #: characters; every document is scored whole.
-SAMPLE_ROWS, SAMPLE_CHARS = 16_000, 20_000
-LANDMARKS, FEATURES, DECAY = 400, 1 << 15, 0.6
+SAMPLE_ROWS, SAMPLE_CHARS = 10_000, 4000
+LANDMARKS, FEATURES, DECAY = 300, 1 << 15, 0.6
 #: Steps between the three characters of a subsequence.
 GAPS = [(1, 1), (1, 2), (2, 1), (2, 2), (1, 3), (3, 1)]
 LONGEST = 32
 THRESHOLD = 0.3
-KNOWN_WORDS = 2_000_000
+KNOWN_WORDS = 1_000_000
 _MARKS = np.isin(np.arange(256), list(b".,;:!?\"')("))
 
 
@@ -84,8 +84,10 @@ def tokens(texts: pa.Array) -> Tokens:
     word = np.empty(len(order), np.int64)
     word[order] = np.cumsum(new) - 1
     at = order[new]
-    reach = starts[at][:, None] + np.arange(LONGEST)
-    letters = np.where(reach < ends[at][:, None], data[np.minimum(reach, max(len(data) - 1, 0))] if len(data) else 0, 0).astype(np.uint8)
+    letters = np.zeros((len(at), LONGEST), np.uint8)
+    for k in range(LONGEST):
+        has = np.flatnonzero(starts[at] + k < ends[at])
+        letters[has, k] = data[starts[at[has]] + k]
     return Tokens(hashes[at], letters, owner, word)
 
 
@@ -133,11 +135,11 @@ def _kernel(letters: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
 def _machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
     """Linear support vector machine with squared hinge loss, by Newton steps."""
     x = np.hstack([x, np.ones((len(x), 1), np.float32)])
-    w = np.zeros(x.shape[1])
+    w = np.zeros(x.shape[1], np.float32)
     for _ in range(12):
         inside = y * (x @ w) < 1
-        active, c = x[inside], cost[inside]
-        step = np.linalg.solve((active * c[:, None]).T @ active + np.eye(len(w)), (active * c[:, None]).T @ y[inside])
+        active = x[inside] * np.sqrt(cost[inside])[:, None]
+        step = np.linalg.solve(active.T @ active + np.eye(len(w)), active.T @ (y * np.sqrt(cost))[inside])
         if np.abs(step - w).max() < 1e-4:
             break
         w = step
@@ -191,7 +193,7 @@ def fit_detector(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> Detector:
     rng = np.random.default_rng(seed)
     used = np.flatnonzero(in_bad > 0)
     clean = np.flatnonzero((in_good > 0) & (in_bad == 0))
-    used = np.sort(np.concatenate([used, rng.permutation(clean)[: 2 * len(used) + 1000]]))
+    used = np.sort(np.concatenate([used, rng.permutation(clean)[: len(used) // 2 + 1000]]))
     if not len(used) or not toxic.any():
         return Detector(np.zeros(FEATURES, np.float32), -1.0, np.array([0, 0, 0, 0, -6.0]))
     suspicion = in_bad[used] / (in_bad[used] + in_good[used] + 2)
@@ -215,7 +217,7 @@ def fit_detector(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> Detector:
         rows = np.flatnonzero((chosen > 0) | (in_good[used] > 0))
         y = np.where(chosen[rows] > in_good[used][rows], 1.0, -1.0)
         cost = np.where(y > 0, chosen[rows], np.sqrt(in_good[used][rows]))
-        w = _machine(x[rows], y, cost)
+        w = _machine(x[rows], y.astype(np.float32), cost.astype(np.float32))
         margin = x @ w[:-1] + w[-1]
     table = np.zeros(FEATURES, np.float32)
     alpha = (root @ w[:-1]).astype(np.float32)
@@ -273,14 +275,12 @@ def classify(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = KnownWords()
-        for batch in batches:
-            for lo in range(0, len(batch), 1000):
-                part = batch.slice(lo, 1000)
-                found = tokens(part["text"])
-                scores = known.look_up(found, model.value)
-                owner, word = _distinct(found)
-                out = model.value.score(owner, scores[word], len(part))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(out)], ["doc_id", "score"])
+        for batch in slices(batches):
+            found = tokens(batch["text"])
+            scores = known.look_up(found, model.value)
+            owner, word = _distinct(found)
+            out = model.value.score(owner, scores[word], len(batch))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(out)], ["doc_id", "score"])
 
     scored = texts.mapInArrow(score, "doc_id long, score double")
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -8,6 +8,7 @@ Hashes are 64-bit and the same in every process.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -74,6 +75,12 @@ def _flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat, at - at[0]
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Smaller batches, so that the arrays made from each stay small."""
+    for batch in batches:
+        yield from (batch.slice(lo, rows) for lo in range(0, len(batch), rows))
+
+
 def split_words(texts: pa.Array, lower: bool = True, keep_marks: bool = False) -> Words:
     """Find and hash the words of every text.
 
