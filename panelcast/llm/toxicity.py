@@ -27,7 +27,7 @@ from panelcast.llm.words import _hash_runs, slices, split_words
 
 #: The fit reads at most so many labelled documents of at most so many
 #: characters; every document is scored whole.
-SAMPLE_ROWS, SAMPLE_CHARS = 10_000, 4000
+SAMPLE_ROWS, SAMPLE_CHARS = 8000, 4000
 LANDMARKS, FEATURES, DECAY = 300, 1 << 15, 0.6
 #: Steps between the three characters of a subsequence.
 GAPS = [(1, 1), (1, 2), (2, 1), (2, 2), (1, 3), (3, 1)]
@@ -121,23 +121,21 @@ def _kernel(letters: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
     table = np.zeros((FEATURES, len(landmarks)), np.float32)
     for feature, value in subsequences(landmarks):
         np.add.at(table, (feature, np.arange(len(landmarks))), value)
-    parts = []
-    for lo in range(0, len(letters), 20_000):
-        part = letters[lo : lo + 20_000]
-        out = np.zeros((len(part), len(landmarks)), np.float32)
-        for feature, value in subsequences(part):
-            has = np.flatnonzero(value)
-            out[has] += table[feature[has]] * value[has, None]
-        parts.append(out)
-    return np.concatenate(parts)
+    out = np.zeros((len(letters), len(landmarks)), np.float32)
+    for feature, value in subsequences(letters):
+        has = np.flatnonzero(value)
+        out[has] += table[feature[has]] * value[has, None]
+    return out
 
 
 def _machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
-    """Linear support vector machine with squared hinge loss, by Newton steps."""
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
+    """Linear support vector machine with squared hinge loss, by Newton steps.
+
+    The last column of x is 1 throughout; rows without a cost don't count.
+    """
     w = np.zeros(x.shape[1], np.float32)
     for _ in range(12):
-        inside = y * (x @ w) < 1
+        inside = (y * (x @ w) < 1) & (cost > 0)
         active = x[inside] * np.sqrt(cost[inside])[:, None]
         step = np.linalg.solve(active.T @ active + np.eye(len(w)), active.T @ (y * np.sqrt(cost))[inside])
         if np.abs(step - w).max() < 1e-4:
@@ -203,8 +201,10 @@ def fit_detector(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> Detector:
     between = _kernel(letters[marks], letters[marks]).astype(float)
     values, vectors = np.linalg.eigh(between)
     strong = values > 1e-3 * values.max()
-    root = vectors[:, strong] / np.sqrt(values[strong])
-    x = (_kernel(letters, letters[marks]) @ root).astype(np.float32)
+    root = (vectors[:, strong] / np.sqrt(values[strong])).astype(np.float32)
+    x = np.ones((len(used), root.shape[1] + 1), np.float32)
+    for lo in range(0, len(used), 20_000):
+        x[lo : lo + 20_000, :-1] = _kernel(letters[lo : lo + 20_000], letters[marks]) @ root
     slot = np.full(n, -1)
     slot[used] = np.arange(len(used))
     mine = np.flatnonzero(fitted & bad)
@@ -214,11 +214,9 @@ def fit_detector(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> Detector:
         order = np.lexsort((-s, owner[mine]))
         rank = np.arange(len(order)) - np.searchsorted(owner[mine][order], owner[mine][order])
         chosen = np.bincount(slot[word[mine][order[rank < 2]]], minlength=len(used))
-        rows = np.flatnonzero((chosen > 0) | (in_good[used] > 0))
-        y = np.where(chosen[rows] > in_good[used][rows], 1.0, -1.0)
-        cost = np.where(y > 0, chosen[rows], np.sqrt(in_good[used][rows]))
-        w = _machine(x[rows], y.astype(np.float32), cost.astype(np.float32))
-        margin = x @ w[:-1] + w[-1]
+        y = np.where(chosen > in_good[used], 1, -1).astype(np.float32)
+        w = _machine(x, y, np.where(y > 0, chosen, np.sqrt(in_good[used])).astype(np.float32))
+        margin = x @ w
     table = np.zeros(FEATURES, np.float32)
     alpha = (root @ w[:-1]).astype(np.float32)
     for feature, value in subsequences(letters[marks]):
