@@ -119,7 +119,7 @@ def build_graph(texts: list[str], base: list[list[Span]]) -> Graph:
             last = start, end
             at = _TELLING.search(text, end)
     links = [np.array(x, np.int64).reshape(-1, 2) for x in (near, far)]
-    return Graph(spans, np.array(shapes, float).reshape(len(spans), -1), np.array(labels, np.int64), *links)
+    return Graph(spans, np.array(shapes, float).reshape(-1, len(_shape(""))), np.array(labels, np.int64), *links)
 
 
 @dataclass
