@@ -39,19 +39,20 @@ def gbt(label: str = "label", prediction: str = "prediction", trees: int = S.GBT
                         featureSubsetStrategy=feature_subset, maxBins=max_bins, seed=seed, checkpointInterval=10)
 
 
+#: Partitions of a boosted model's training rows.
+FIT_TASKS = 1
+
+
 def fit_pipeline(train: DataFrame, features: Sequence[str], regressor: GBTRegressor,
-                 rows_per_task: int = 250_000) -> PipelineModel:
+                 tasks: int = FIT_TASKS) -> PipelineModel:
     """Assemble ``features`` and fit ``regressor`` on a cached copy of the
     training rows (boosting reads them once per tree level).
 
-    Boosting runs several small jobs per tree, so task count, not data,
-    dominates on small frames: the cached copy keeps one partition per
-    ``rows_per_task`` rows (never more than it had), which leaves large
-    frames spread over the cluster."""
+    Boosting runs several small jobs per tree, and its row sampling depends
+    on the partitions. The cached copy therefore has at most ``tasks`` of
+    them, whatever the number of rows; raise it for large frames."""
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error")
-    n = train.count()
-    parts = max(1, min(train.rdd.getNumPartitions(), -(-n // rows_per_task)))
-    data = train.coalesce(parts).persist()
+    data = train.coalesce(tasks).persist()
     try:
         return Pipeline(stages=[assembler, regressor]).fit(data)
     finally:

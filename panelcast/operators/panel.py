@@ -98,19 +98,23 @@ def densify(cells: DataFrame, dims: Sequence[str] = ("period", "ward", "primary_
     return out
 
 
-def number_rows(df: DataFrame, order: Sequence[str], name: str, buckets: int = 64, seed: int = 0) -> DataFrame:
+def number_rows(df: DataFrame, order: Sequence[str], name: str, buckets: int = 64, seed: int = 0,
+                shuffled: bool = False) -> DataFrame:
     """Number rows 0..n-1 without a single-partition window.
 
     Rows go to ``buckets`` hash buckets of ``order``; each bucket numbers its
     rows by ``order``, and a small table of bucket sizes gives each bucket's
     offset. The global order is (bucket, order), fixed by the data alone.
+    With ``shuffled``, a bucket's rows go by their seeded hash instead, so
+    that rows with similar keys do not stay together.
     """
-    b = F.pmod(stable_hash(F.lit(seed), *[F.col(c) for c in order]), F.lit(buckets)).cast("int")
+    mixed = stable_hash(F.lit(seed), *[F.col(c) for c in order])
+    b = F.pmod(mixed, F.lit(buckets)).cast("int")
     tagged = df.withColumn("_b", b)
     sizes = tagged.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     # At most `buckets` rows: one window over them is cheap.
     offsets = sizes.select("_b", (F.sum("_n").over(Window.orderBy("_b")) - F.col("_n")).alias("_off"))
-    within = Window.partitionBy("_b").orderBy(*order)
+    within = Window.partitionBy("_b").orderBy(*([mixed] if shuffled else []), *order)
     return (tagged.withColumn("_r", F.row_number().over(within) - 1)
             .join(F.broadcast(offsets), "_b")
             .withColumn(name, (F.col("_off") + F.col("_r")).cast("bigint"))

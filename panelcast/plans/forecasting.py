@@ -22,7 +22,7 @@ from panelcast.operators.evaluate import format_importances as _format_importanc
 from panelcast.operators.evaluate import rollup, score
 from panelcast.operators.models import (
     fit_many, fit_pipeline, gbt, holdout_curve, importances, network_outputs, predict, recursive_steps,
-    scaling_stats, standardize, train_network, weights_from_table, weights_table,
+    FIT_TASKS, scaling_stats, standardize, train_network, weights_from_table, weights_table,
 )
 from panelcast.operators.panel import number_rows
 from panelcast.operators.series import SERIES, category_codes, series_codes, series_window
@@ -43,6 +43,11 @@ def gbt_settings(trees: int = S.GBT_TREES, depth: int = S.GBT_DEPTH, step: float
 
 
 def model_home(spark: SparkSession, source: str, name: str, settings: dict) -> str:
+    """Where a model with these settings and training data is kept. Changed
+    data leads to another place, so an outdated model is never loaded."""
+    table = read_monthly_counts(spark, source)
+    rows = table.agg(F.count("*"), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first()
+    settings = {**settings, "tasks": FIT_TASKS, "data": [str(x) for x in rows]}
     digest = hashlib.md5(json.dumps(settings, sort_keys=True).encode()).hexdigest()[:10]
     return work_path(spark, source, "models", f"{name}-{digest}")
 
@@ -359,10 +364,11 @@ def permutation_importance(spark: SparkSession, source: str, seed: int = S.SEED)
         (F.col("period") >= F.lit(S.CUTOFF)) & _present(DIRECT_FEATURES)).checkpoint()
     base = score(_horizon_pairs(network_predictions(rows, weights, stats)), ["horizon"]).select(
         "horizon", F.col("mae").alias("baseline_mae"))
-    keyed = number_rows(rows, [*SERIES, "period"], "_i", seed=seed)
+    keyed = number_rows(rows, [*SERIES, "period"], "_i", seed=seed, shuffled=True)
     out = None
     for f in DIRECT_FEATURES:
-        donor = number_rows(rows.select(*SERIES, "period", f), [*SERIES, "period"], "_i", seed=seed + 1)
+        donor = number_rows(rows.select(*SERIES, "period", f), [*SERIES, "period"], "_i", seed=seed + 1,
+                            shuffled=True)
         shuffled = keyed.drop(f).join(donor.select("_i", f), "_i")
         sc = score(_horizon_pairs(network_predictions(shuffled, weights, stats)), ["horizon"]).select(
             "horizon", F.lit(f).alias("feature"), F.col("mae").alias("permuted_mae"))

@@ -40,20 +40,21 @@ def merge_batch(current: DataFrame | None, batch: DataFrame, key: str = "inciden
 
 
 def batch_bounds(feed: DataFrame, fetched: str = "fetched_at", unit: str = "year") -> list:
-    """Distinct batch labels (start of each fetch-time unit), in order.
-    One value per unit of arrival time: a handful of rows."""
-    label = F.date_trunc(unit, F.col(fetched)).cast("timestamp_ntz")
-    return [r[0] for r in feed.select(label.alias("b")).distinct().orderBy("b").collect()]
+    """First and last fetch time of each batch (one unit of arrival time), in
+    order: a handful of rows."""
+    label = F.date_trunc(unit, F.col(fetched))
+    spans = feed.groupBy(label.alias("b")).agg(F.min(fetched).alias("first"), F.max(fetched).alias("last"))
+    return [(r["first"], r["last"]) for r in spans.orderBy("b").collect()]
 
 
 def _commits(spark: SparkSession, target: str) -> list:
     """Committed batches of a target table, oldest first. Each commit is its
     own one-row JSON file, written after the table version it names."""
     try:
-        rows = spark.read.schema("seq int, batch string, path string").json(f"{target}/_commits/*").collect()
+        rows = spark.read.schema("seq int, upto timestamp_ntz, path string").json(f"{target}/_commits/*").collect()
     except AnalysisException:
         return []
-    return sorted(({"seq": r["seq"], "batch": r["batch"], "path": r["path"]} for r in rows), key=lambda d: d["seq"])
+    return sorted(({"seq": r["seq"], "upto": r["upto"], "path": r["path"]} for r in rows), key=lambda d: d["seq"])
 
 
 def upsert_in_batches(spark: SparkSession, feed: DataFrame, target: str, unit: str = "year",
@@ -61,26 +62,19 @@ def upsert_in_batches(spark: SparkSession, feed: DataFrame, target: str, unit: s
     """Apply the feed to the keyed table at ``target`` in fetch-time order,
     one batch per ``unit`` of arrival time.
 
-    Each batch writes a new table version, then a commit record naming it;
-    a restart reads the commits, resumes after the last one and never
-    applies a batch twice. A version written without its commit is simply
-    rewritten. Returns the final version."""
+    Each batch writes a new table version, then a commit record with the
+    latest fetch time it covers. A later run takes up the rows fetched after
+    the last commit, so no delivery is lost or applied twice; a version
+    written without its commit is simply rewritten. Returns the final version."""
     done = _commits(spark, target)
-    label = F.date_trunc(unit, F.col("fetched_at")).cast("timestamp_ntz")
     current = spark.read.parquet(done[-1]["path"]) if done else None
-    applied = {d["batch"] for d in done}
-    for b in batch_bounds(feed, unit=unit):
-        tag = b.isoformat()
-        if tag in applied:
-            continue
-        seq = len(done)
-        batch = feed.where(label == F.lit(tag).cast("timestamp_ntz"))
+    rest = feed.where(F.col("fetched_at") > F.lit(done[-1]["upto"])) if done else feed
+    for seq, (first, last) in enumerate(batch_bounds(rest, unit=unit), start=len(done)):
+        batch = feed.where(F.col("fetched_at").between(F.lit(first), F.lit(last)))
         path = f"{target}/v{seq:05d}"
         merge_batch(current, batch, key).write.mode("overwrite").parquet(path)
-        commit = {"seq": seq, "batch": tag, "path": path}
-        (spark.createDataFrame([commit], "seq int, batch string, path string").coalesce(1)
+        (spark.createDataFrame([(seq, last, path)], "seq int, upto timestamp_ntz, path string").coalesce(1)
          .write.mode("overwrite").json(f"{target}/_commits/{seq:05d}"))
-        done.append(commit)
         current = spark.read.parquet(path)
     return current
 

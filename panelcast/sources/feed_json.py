@@ -39,7 +39,10 @@ def with_payload(records: DataFrame, payload: str = "payload") -> DataFrame:
     payload, else 'empty', 'malformed', 'bad_id' or 'bad_date', the first
     that applies."""
     p = F.col(payload)
-    is_object = F.json_object_keys(p).isNotNull() & F.rtrim(p).endswith("}")
+    # As the only element of an array, the payload must be one whole value:
+    # trailing white space is fine, anything else after the object is not.
+    alone = F.from_json(F.concat(F.lit("["), p, F.lit("]")), T.ArrayType(T.StringType()))
+    is_object = F.coalesce((F.size(alone) == 1) & p.rlike(r"^\s*\{"), F.lit(False))
     j = F.from_json(p, PAYLOAD_SCHEMA)
     out = records.withColumn("_j", F.when(is_object, j))
     reason = (F.when(p.isNull() | p.rlike(r"^\s*$"), "empty")
