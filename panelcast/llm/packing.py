@@ -29,7 +29,7 @@ WINDOW, END_ID = 4096, 2
 #: Open windows that one task holds before it fills them up from each other.
 OPEN_WINDOWS = 2048
 #: Words whose ids one Python worker remembers.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 600_000
 PIECES = "doc_id long, start long, tokens binary, doc_tokens long, sequence_id long, offset long"
 #: White space to Python but not to the tokenizers' patterns.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
