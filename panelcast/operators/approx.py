@@ -1,56 +1,26 @@
-"""Bounded-memory approximate aggregates.
-
-* ``distinct_with_exact_small``: HyperLogLog++ distinct counts per group,
-  with groups whose estimate is small recounted exactly (as a sparse sketch
-  would), so small groups are exact and large ones within the sketch's
-  error.
-* ``heavy_hitters``: mergeable Misra-Gries summaries. Each partition keeps
-  at most ``m`` counters while it streams its rows; the summaries are
-  summed by a grouped aggregate and trimmed again. Every estimate is a
-  lower bound within N / (m + 1) of the true count, for any data size.
-"""
+"""Approximate aggregates from mergeable sketches: one pass over the data and
+bounded memory for each group."""
 
 from __future__ import annotations
 
 from typing import Sequence
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_with_exact_small(df: DataFrame, group: Sequence[str], col: str, rsd: float = 0.01,
-                              exact_below: int = 200) -> DataFrame:
-    """Per group: ``approx`` distinct values of ``col`` (exact where the
-    estimate is below ``exact_below``) and the exact row count."""
-    est = df.groupBy(*group).agg(F.approx_count_distinct(col, rsd).alias("_est"),
-                                 F.count(F.lit(1)).alias("rows"))
-    small = est.where(F.col("_est") < exact_below).select(*group)
-    # One row per small group; groups are (ward, month) cells.
-    exact = (df.join(F.broadcast(small), list(group), "left_semi")
-             .groupBy(*group).agg(F.count_distinct(col).alias("_exact")))
-    return (est.join(exact, list(group), "left")
-            .select(*group, F.coalesce("_exact", "_est").cast("bigint").alias("approx"), "rows"))
-
-
-def heavy_hitters(df: DataFrame, col: str, m: int = 2000) -> DataFrame:
-    """Approximate counts of the most frequent non-null values of ``col``
-    as (value, estimate); every value above N / (m + 1) is present."""
-    def summarize(batches):
-        counters: dict = {}
-        for batch in batches:
-            vals = batch.column(0).to_pandas()
-            for k, v in vals.dropna().value_counts().items():
-                counters[k] = counters.get(k, 0) + int(v)
-            if len(counters) > m:
-                cut = sorted(counters.values(), reverse=True)[m]
-                counters = {k: v - cut for k, v in counters.items() if v > cut}
-        if counters:
-            yield pa.RecordBatch.from_pandas(
-                pd.DataFrame({"value": list(counters.keys()), "estimate": list(counters.values())}),
-                preserve_index=False)
-
-    summaries = df.select(F.col(col).alias("value")).mapInArrow(summarize, "value string, estimate long")
-    merged = summaries.groupBy("value").agg(F.sum("estimate").alias("estimate"))
-    return merged.select(F.col("value").alias(col), "estimate")
+def approx_distinct(df: DataFrame, group: Sequence[str], col: str, log2_buckets: int = 14) -> DataFrame:
+    """Per group: ``approx`` distinct values of ``col`` and the exact row count.
+
+    With 14 bits the standard error is under 1%; a group of a few hundred
+    values is counted exactly."""
+    sketch = F.hll_sketch_agg(col, F.lit(log2_buckets))
+    return df.groupBy(*group).agg(F.hll_sketch_estimate(sketch).alias("approx"), F.count(F.lit(1)).alias("rows"))
+
+
+def heavy_hitters(df: DataFrame, col: str, k: int = 20, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` most frequent non-null values of ``col`` with approximate
+    counts, as (value, estimate). Counts are exact up to several thousand
+    different values; ``tracked`` bounds how many are held at once."""
+    top = df.where(F.col(col).isNotNull()).agg(F.expr(f"approx_top_k(`{col}`, {k}, {tracked})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(F.col("t.item").alias(col), F.col("t.count").alias("estimate"))

@@ -11,21 +11,27 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VERSION_ORDER = ("updated_on", "fetched_at")
 
 
-def _order(order: tuple[str, ...]):
-    return F.struct(*[F.col(c) for c in order])
+#: Columns that decide first between different rows tied on the version order.
+#: The monthly panel reads these, so its jobs need no wider scan to settle ties.
+TIE_ORDER = ("occurred_at", "primary_type", "ward", "arrest", "domestic", "latitude", "longitude")
 
 
-def _ranked_row(cols: list[str], order: tuple[str, ...]):
-    """The row as a struct led by the version order, so that ``max`` picks
-    the latest version and, among different rows tied on the order, the
-    greatest remaining row: a total order fixed by the data alone."""
-    return F.struct(*[F.col(c) for c in order], *[F.col(c) for c in cols if c not in order])
+def ranked_columns(cols: Sequence[str], order: Sequence[str] = VERSION_ORDER) -> list[str]:
+    """``cols`` led by the version order, then the tie columns, then the rest."""
+    lead = [*order, *(c for c in TIE_ORDER if c in cols and c not in order)]
+    return lead + [c for c in cols if c not in lead]
+
+
+def ranked_row(cols: Sequence[str], order: Sequence[str] = VERSION_ORDER) -> Column:
+    """The row as a struct, so that ``max`` picks the latest version and, among
+    different rows tied on the order, always the same one."""
+    return F.struct(*ranked_columns(cols, order))
 
 
 def latest_version(df: DataFrame, key: str = "incident_id", order: tuple[str, ...] = VERSION_ORDER,
@@ -36,7 +42,7 @@ def latest_version(df: DataFrame, key: str = "incident_id", order: tuple[str, ..
     column of that name holds the number of distinct rows of the key.
     """
     cols = df.columns
-    aggs = [F.max(_ranked_row(cols, order)).alias("_v")]
+    aggs = [F.max(ranked_row(cols, order)).alias("_v")]
     if count_versions:
         aggs.append(F.count_distinct(F.struct(*[F.col(c) for c in cols])).alias(count_versions))
     out = df.groupBy(key).agg(*aggs)
@@ -48,40 +54,17 @@ def latest_version(df: DataFrame, key: str = "incident_id", order: tuple[str, ..
 
 def latest_version_columns(df: DataFrame, cols: Sequence[str], key: str = "incident_id",
                            order: tuple[str, ...] = VERSION_ORDER) -> DataFrame:
-    """``latest_version(df, key, order)`` cut to ``key`` and ``cols``, reading
-    only those columns and ``order`` from the scan.
-
-    The newest rows of each key (greatest ``order``) are kept with one
-    window on the key. Where they agree on ``cols`` (one row, or copies),
-    that is the answer. Keys whose newest rows disagree on ``cols`` are the
-    only ones whose whole rows matter, so only they are resolved by the
-    whole-row rule. A count over the pruned rows finds whether any exist,
-    and the wide read happens only then.
+    """``latest_version(df, key, order)`` cut to ``key`` and ``cols``, in one
+    pass over few columns.
+
+    The greatest leading part of a key's ranked rows is the leading part of
+    its greatest row, so only the columns up to the last one of ``cols`` in
+    ranked order are read.
     """
     cols = [c for c in cols if c != key]
-    newest = F.max(_order(order)).over(Window.partitionBy(key))
-    top = (df.select(key, *order, *cols).withColumn("_o", newest)
-           .where(_order(order).eqNullSafe(F.col("_o"))))
-    picked = top.groupBy(key).agg(F.count_distinct(F.struct(*[F.col(c) for c in cols])).alias("_d"),
-                                  F.max(F.struct(*[F.col(c) for c in cols])).alias("_v"))
-    agreed = picked.where(F.col("_d") <= 1).select(key, *[F.col(f"_v.{c}").alias(c) for c in cols])
-    disputed = picked.where(F.col("_d") > 1).select(key)
-    if disputed.isEmpty():
-        return agreed
-    wide = latest_version(df.join(disputed, key, "left_semi"), key, order).select(key, *cols)
-    return agreed.unionByName(wide)
-
-
-def merge_latest(current: DataFrame | None, batch: DataFrame, key: str = "incident_id",
-                 order: tuple[str, ...] = VERSION_ORDER) -> DataFrame:
-    """Merge a batch of deliveries into a keyed table of current versions.
-
-    A delivered row replaces the stored row of its key when its ``order``
-    tuple is greater; otherwise the stored row stays. Because the winner is
-    a maximum, the result does not depend on how deliveries are batched.
-    """
-    rows = batch if current is None else current.unionByName(batch.select(*current.columns))
-    return latest_version(rows, key, order)
+    ranked = [c for c in ranked_columns(df.columns, order) if c != key]
+    lead = ranked[: max((ranked.index(c) for c in cols), default=0) + 1]
+    return df.groupBy(key).agg(F.max(F.struct(*lead)).alias("_v")).select(key, *[F.col(f"_v.{c}").alias(c) for c in cols])
 
 
 def version_changes(df: DataFrame, key: str = "incident_id", fields: tuple[str, ...] = ("primary_type", "ward", "arrest"),
@@ -92,7 +75,7 @@ def version_changes(df: DataFrame, key: str = "incident_id", fields: tuple[str,
     Null against a value counts as a change; null against null does not.
     """
     cols = df.columns
-    row = _ranked_row(cols, order)
+    row = ranked_row(cols, order)
     agg = df.groupBy(key).agg(
         F.count_distinct(row).alias("versions"),
         F.min(row).alias("_first"),

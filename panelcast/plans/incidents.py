@@ -22,7 +22,7 @@ from panelcast.operators.filters import exclude_values, lookback_filter
 from panelcast.operators.panel import (
     add_lags_leads, aggregate_cells, assign_split, densify, hot_deck_impute, top_k_cells, top_k_values,
 )
-from panelcast.operators.versions import latest_version, latest_version_columns
+from panelcast.operators.versions import latest_version, latest_version_columns, ranked_row
 from panelcast.session import shared_dir, work_path
 from panelcast.sources.tables import read_incident_feed
 
@@ -69,10 +69,8 @@ def run_ingest(spark: SparkSession, feed: DataFrame, out_path: str, as_of: dt.da
     counter aggregate share one pass over the feed; a lost executor only
     recomputes its own partitions.
     """
-    order = ("updated_on", "fetched_at")
-    ranked = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in feed.columns if c not in order])
     current = (feed.groupBy("incident_id")
-               .agg(F.max(ranked).alias("_v"), F.count(F.lit(1)).alias("_rows"))
+               .agg(F.max(ranked_row(feed.columns)).alias("_v"), F.count(F.lit(1)).alias("_rows"))
                .select(*[F.col(f"_v.{c}").alias(c) for c in feed.columns], "_rows"))
     lo = ntz_literal(since if since is not None else lookback_start(as_of, days))
     inside = (F.col("occurred_at").isNotNull() & (F.col("occurred_at") >= lo)
@@ -103,9 +101,10 @@ def run_ingest(spark: SparkSession, feed: DataFrame, out_path: str, as_of: dt.da
 
 def ingest_incident_feed(spark: SparkSession, source: str, **params) -> DataFrame:
     """Ingest job: feed to clean incident table, written under the shared
-    folder; returns the written table."""
+    folder beside its row counters; returns the written table."""
     out = work_path(spark, source, "clean_incidents")
-    run_ingest(spark, read_incident_feed(spark, source), out, **params)
+    counters = run_ingest(spark, read_incident_feed(spark, source), out, **params)
+    spark.createDataFrame([counters]).write.mode("overwrite").json(work_path(spark, source, "clean_incidents_counters"))
     return spark.read.parquet(out)
 
 
@@ -206,11 +205,11 @@ CURRENT_VERSION_CTE = """
 cur AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY incident_id ORDER BY
-      updated_on DESC, fetched_at DESC, case_number DESC NULLS LAST, occurred_at DESC NULLS LAST,
-      block DESC NULLS LAST, iucr DESC NULLS LAST, primary_type DESC NULLS LAST, description DESC NULLS LAST,
-      location_description DESC NULLS LAST, arrest DESC NULLS LAST, domestic DESC NULLS LAST,
-      beat DESC NULLS LAST, district DESC NULLS LAST, ward DESC NULLS LAST, community_area DESC NULLS LAST,
-      fbi_code DESC NULLS LAST, year DESC NULLS LAST, latitude DESC NULLS LAST, longitude DESC NULLS LAST,
+      updated_on DESC, fetched_at DESC, occurred_at DESC NULLS LAST, primary_type DESC NULLS LAST,
+      ward DESC NULLS LAST, arrest DESC NULLS LAST, domestic DESC NULLS LAST, latitude DESC NULLS LAST,
+      longitude DESC NULLS LAST, case_number DESC NULLS LAST, block DESC NULLS LAST, iucr DESC NULLS LAST,
+      description DESC NULLS LAST, location_description DESC NULLS LAST, beat DESC NULLS LAST,
+      district DESC NULLS LAST, community_area DESC NULLS LAST, fbi_code DESC NULLS LAST, year DESC NULLS LAST,
       location DESC NULLS LAST) AS rn
     FROM incident_feed) WHERE rn = 1)
 """

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from panelcast.functions.timefns import month_start
-from panelcast.operators.approx import distinct_with_exact_small, heavy_hitters
-from panelcast.operators.versions import VERSION_ORDER, _ranked_row, version_changes
+from panelcast.operators.approx import approx_distinct, heavy_hitters
+from panelcast.operators.versions import VERSION_ORDER, ranked_row, version_changes
 from panelcast.session import work_path
 from panelcast.sources.tables import read_incident_feed
 
@@ -29,10 +29,10 @@ def merge_batch(current: DataFrame | None, batch: DataFrame, key: str = "inciden
     same batch and count once."""
     cols = [c for c in batch.columns]
     incoming = batch.groupBy(key).agg(
-        F.max(_ranked_row(cols, tuple(order))).alias("_v"),
+        F.max(ranked_row(cols, tuple(order))).alias("_v"),
         F.count_distinct(F.struct(*[F.col(c) for c in cols])).alias("_seen"))
     if current is not None:
-        stored = current.select(key, _ranked_row(cols, tuple(order)).alias("_v"),
+        stored = current.select(key, ranked_row(cols, tuple(order)).alias("_v"),
                                 F.col("versions_seen").alias("_seen"))
         incoming = incoming.unionByName(stored).groupBy(key).agg(
             F.max("_v").alias("_v"), F.sum("_seen").alias("_seen"))
@@ -92,14 +92,13 @@ def incident_version_changes(spark: SparkSession, source: str) -> DataFrame:
 def approx_distinct_incidents_by_ward_month(spark: SparkSession, source: str) -> DataFrame:
     feed = read_incident_feed(spark, source).where(F.col("occurred_at").isNotNull() & F.col("ward").isNotNull())
     rows = feed.select("ward", month_start("occurred_at").alias("period"), "incident_id")
-    out = distinct_with_exact_small(rows, ("ward", "period"), "incident_id")
+    out = approx_distinct(rows, ("ward", "period"), "incident_id")
     return out.select("ward", "period", F.col("approx").alias("incidents"), "rows")
 
 
-def approx_top_categories(spark: SparkSession, source: str, k: int = 20, m: int = 2000) -> DataFrame:
-    hh = heavy_hitters(read_incident_feed(spark, source), "primary_type", m)
-    top = hh.orderBy(F.desc("estimate"), F.asc("primary_type")).limit(k)
-    # At most k rows after the limit.
+def approx_top_categories(spark: SparkSession, source: str, k: int = 20) -> DataFrame:
+    top = heavy_hitters(read_incident_feed(spark, source), "primary_type", k)
+    # At most k rows.
     w = Window.orderBy(F.desc("estimate"), F.asc("primary_type"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "primary_type", "estimate")
 
@@ -118,18 +117,17 @@ FROM cur JOIN seen USING (incident_id)
 INCIDENT_VERSION_CHANGES_SQL = """
 WITH d AS (SELECT DISTINCT * FROM incident_feed),
 r AS (SELECT *, count(*) OVER (PARTITION BY incident_id) AS versions,
-        row_number() OVER (PARTITION BY incident_id ORDER BY updated_on, fetched_at, case_number NULLS FIRST,
-          occurred_at NULLS FIRST, block NULLS FIRST, iucr NULLS FIRST, primary_type NULLS FIRST,
-          description NULLS FIRST, location_description NULLS FIRST, arrest NULLS FIRST, domestic NULLS FIRST,
-          beat NULLS FIRST, district NULLS FIRST, ward NULLS FIRST, community_area NULLS FIRST,
-          fbi_code NULLS FIRST, year NULLS FIRST, latitude NULLS FIRST, longitude NULLS FIRST,
-          location NULLS FIRST) AS fr,
-        row_number() OVER (PARTITION BY incident_id ORDER BY updated_on DESC, fetched_at DESC,
-          case_number DESC NULLS LAST, occurred_at DESC NULLS LAST, block DESC NULLS LAST, iucr DESC NULLS LAST,
-          primary_type DESC NULLS LAST, description DESC NULLS LAST, location_description DESC NULLS LAST,
-          arrest DESC NULLS LAST, domestic DESC NULLS LAST, beat DESC NULLS LAST, district DESC NULLS LAST,
-          ward DESC NULLS LAST, community_area DESC NULLS LAST, fbi_code DESC NULLS LAST, year DESC NULLS LAST,
-          latitude DESC NULLS LAST, longitude DESC NULLS LAST, location DESC NULLS LAST) AS lr
+        row_number() OVER (PARTITION BY incident_id ORDER BY updated_on, fetched_at, occurred_at NULLS FIRST, primary_type NULLS FIRST, ward NULLS FIRST,
+          arrest NULLS FIRST, domestic NULLS FIRST, latitude NULLS FIRST, longitude NULLS FIRST,
+          case_number NULLS FIRST, block NULLS FIRST, iucr NULLS FIRST, description NULLS FIRST,
+          location_description NULLS FIRST, beat NULLS FIRST, district NULLS FIRST, community_area NULLS FIRST,
+          fbi_code NULLS FIRST, year NULLS FIRST, location NULLS FIRST) AS fr,
+        row_number() OVER (PARTITION BY incident_id ORDER BY updated_on DESC, fetched_at DESC, occurred_at DESC NULLS LAST, primary_type DESC NULLS LAST,
+          ward DESC NULLS LAST, arrest DESC NULLS LAST, domestic DESC NULLS LAST, latitude DESC NULLS LAST,
+          longitude DESC NULLS LAST, case_number DESC NULLS LAST, block DESC NULLS LAST, iucr DESC NULLS LAST,
+          description DESC NULLS LAST, location_description DESC NULLS LAST, beat DESC NULLS LAST,
+          district DESC NULLS LAST, community_area DESC NULLS LAST, fbi_code DESC NULLS LAST, year DESC NULLS LAST,
+          location DESC NULLS LAST) AS lr
       FROM d)
 SELECT f.incident_id, f.versions,
        f.primary_type IS DISTINCT FROM l.primary_type AS changed_primary_type,
