@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,17 +29,21 @@ from panelcast.llm.tables import read
 WINDOW, END_ID = 4096, 2
 #: Open windows that one task holds before it fills them up from each other.
 OPEN_WINDOWS = 2048
-#: Words whose ids one Python worker remembers.
-KNOWN_WORDS = 600_000
+#: Parts of words whose ids one Python worker remembers.
+KNOWN_PARTS = 1_000_000
 PIECES = "doc_id long, start long, tokens binary, doc_tokens long, sequence_id long, offset long"
 #: White space to Python but not to the tokenizers' patterns.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
-_WORD_AND_MARK = re.compile("([A-Za-z]+)([.,]?)")
+_WIDE = re.compile("[^\x00-\xff]")
+#: A run of letters, a run of marks, or what is left up to the next white space.
+#: A run counts only where the next character can't belong to it or change it.
+_PARTS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[\s!-~]|$)|[!-&(-/:-@\[-`{-~]++(?=[\s0-9A-Za-zÀ-ÖØ-öø-ÿ]|$)|\S+")
 
 
 class WordEncoder:
-    """Ids by word: a tokenizer that parts at white space gives each word the
-    same ids everywhere, so each word is tokenised once per worker.
+    """Ids by part: a tokenizer that parts at white space and between letters
+    and marks gives each run the same ids everywhere, so each is tokenised
+    once per worker.
 
     Ids are little-endian unsigned 32-bit.
     """
@@ -61,30 +66,21 @@ class WordEncoder:
         return cls.made[spec]
 
     def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self.known) + 2 * len(words) > KNOWN_WORDS:
-            self.known.clear()
-        parts = {}
-        for word in words:
-            plain = _WORD_AND_MARK.fullmatch(word)
-            parts[word] = (plain[1].lower() if self.folds else plain[1], plain[2]) if plain else (word, "")
-        new = [x for x in {x for pair in parts.values() for x in pair} if x not in self.known]
-        self.known.update(zip(new, self._whole(new), strict=True))
-        self.known.update({word: self.known[a] + self.known[b] for word, (a, b) in parts.items()})
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
             if _SEPARATORS.search(text):
                 yield self._whole([text])[0]
                 continue
-            words = text.split()
-            if new := set(words).difference(self.known):
-                if len(self.known) + 2 * len(new) > KNOWN_WORDS:
-                    new = set(words)
-                self._learn(new)
-            yield b"".join(map(self.known.__getitem__, words))
+            parts = _PARTS.findall(text.lower() if self.folds and not _WIDE.search(text) else text)
+            if new := set(parts).difference(self.known):
+                if len(self.known) + len(new) > KNOWN_PARTS:
+                    self.known.clear()
+                    new = set(parts)
+                new = list(new)
+                self.known.update(zip(new, self._whole(new), strict=True))
+            yield b"".join(map(self.known.__getitem__, parts))
 
 
 class Packer:
