@@ -13,74 +13,143 @@ repeated task gives the same windows.
 
 from __future__ import annotations
 
+import itertools
+import json
 import os
 import re
-from array import array
+import string
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.tables import read
+from panelcast.llm.words import flat_bytes, hash_runs, slices
 
 WINDOW, END_ID = 4096, 2
 #: Open windows that one task holds before it fills them up from each other.
 OPEN_WINDOWS = 2048
-#: Parts of words whose ids one Python worker remembers.
-KNOWN_PARTS = 1_000_000
+#: Runs of characters whose ids one Python worker remembers, and new ones tokenised at once.
+KNOWN_RUNS, NEW_RUNS = 1_000_000, 1000
 PIECES = "doc_id long, start long, tokens binary, doc_tokens long, sequence_id long, offset long"
-#: White space to Python but not to the tokenizers' patterns.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
-_WIDE = re.compile("[^\x00-\xff]")
-#: A run of letters, a run of marks, or what is left up to the next white space.
-#: A run counts only where the next character can't belong to it or change it.
-_PARTS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[\s!-~]|$)|[!-&(-/:-@\[-`{-~]++(?=[\s0-9A-Za-zÀ-ÖØ-öø-ÿ]|$)|\S+")
-
-
-class WordEncoder:
-    """Ids by part: a tokenizer that parts at white space and between letters
-    and marks gives each run the same ids everywhere, so each is tokenised
-    once per worker.
-
-    Ids are little-endian unsigned 32-bit.
+#: A tokenizer that splits by this pattern never joins what ``_CUTS`` parts.
+_SPLIT = json.dumps(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+_SPACE, _LETTER, _MARK, _DIGIT, _QUOTE, _OTHER = range(6)
+_KINDS = np.full(256, _OTHER, np.uint8)
+for _kind, _characters in ((_MARK, range(33, 127)), (_LETTER, string.ascii_letters.encode()), (_DIGIT, b"0123456789"), (_QUOTE, b"'"), (_SPACE, b" \t\n\r\x0b\x0c")):
+    _KINDS[list(_characters)] = _kind
+#: Whether text is cut between two kinds of neighbours.
+_CUTS = np.zeros((6, 6), bool)
+_CUTS[_SPACE, 1:] = _CUTS[1:, _SPACE] = True
+_CUTS[_DIGIT, _LETTER : _QUOTE + 1] = _CUTS[_LETTER : _QUOTE + 1, _DIGIT] = True
+_CUTS[_LETTER, [_MARK, _QUOTE]] = _CUTS[_MARK, _LETTER] = True
+
+
+def _runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs that a tokenizer treats one by one."""
+    kinds = _KINDS[data]
+    lead = np.flatnonzero(data == 0xC3)  # Latin letters with accents, and the signs for times and divided
+    lead = lead[~np.isin(data[lead + 1], (0x97, 0xB7))]
+    kinds[lead] = kinds[lead + 1] = _LETTER
+    cut = np.ones(len(data) + 1, bool)
+    cut[1:-1] = _CUTS[kinds[:-1], kinds[1:]]
+    cut[offsets] = True
+    edges = np.flatnonzero(cut)
+    full = kinds[edges[:-1]] != _SPACE
+    return edges[:-1][full], edges[1:][full]
+
+
+class RunEncoder:
+    """Token ids of texts, each different run of characters tokenised once
+    per worker.
+
+    This holds for tokenizers that drop white space and part letters, digits
+    and marks. Others, and texts that hold one of the tokenizer's special
+    tokens, are tokenised whole. Ids are little-endian unsigned 32-bit.
     """
 
-    made: dict[str, WordEncoder] = {}
+    made: dict[str, RunEncoder] = {}
 
     def __init__(self, spec: str) -> None:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(spec)
-        self.folds = "lower" in spec[: spec.find('"model"')].lower()
-        self.known: dict[str, bytes] = {}
+        parts = json.loads(spec)
+        self.by_run = _SPLIT in spec and '"</w>"' in spec
+        self.folds = '"Lowercase"' in json.dumps(parts["normalizer"])
+        self.special = "|".join(re.escape(t["content"]) for t in parts["added_tokens"])
+        self._forget()
 
     @classmethod
-    def of(cls, spec: str) -> WordEncoder:
+    def of(cls, spec: str) -> RunEncoder:
         """The worker's encoder for a tokenizer, kept from task to task."""
         if spec not in cls.made:
             cls.made[spec] = cls(spec)
         return cls.made[spec]
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for text in texts:
-            if _SEPARATORS.search(text):
-                yield self._whole([text])[0]
-                continue
-            parts = _PARTS.findall(text.lower() if self.folds and not _WIDE.search(text) else text)
-            if new := set(parts).difference(self.known):
-                if len(self.known) + len(new) > KNOWN_PARTS:
-                    self.known.clear()
-                    new = set(parts)
-                new = list(new)
-                self.known.update(zip(new, self._whole(new), strict=True))
-            yield b"".join(map(self.known.__getitem__, parts))
+    def _forget(self) -> None:
+        self.keys, self.ids = np.zeros(0, np.uint64), np.zeros(0, "<u4")
+        self.first, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _learn(self, keys: np.ndarray, runs: list[str]) -> None:
+        """Tokenise new runs, many in one text, and keep their ids by key."""
+        ids, sizes = [self.ids], []
+        for lo in range(0, len(runs), NEW_RUNS):
+            part = runs[lo : lo + NEW_RUNS]
+            found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
+            starts = np.array([start for start, _ in found.offsets], np.int64)
+            owner = np.searchsorted(np.cumsum([len(run) + 1 for run in part]), starts, side="right")
+            ids.append(np.array(found.ids, "<u4"))
+            sizes.append(np.bincount(owner, minlength=len(part)))
+        size = np.concatenate(sizes)
+        at = np.searchsorted(self.keys, keys)
+        self.first = np.insert(self.first, at, len(self.ids) + np.cumsum(size) - size)
+        self.size = np.insert(self.size, at, size)
+        self.keys = np.insert(self.keys, at, keys)
+        self.ids = np.concatenate(ids)
+
+    def _by_run(self, texts: pa.Array) -> list[bytes]:
+        data, offsets = flat_bytes(texts)
+        if self.folds:  # but a capital with an accent of its own may compose differently
+            after = np.append(data[1:], 0)
+            data = data + np.uint8(32) * ((data >= 65) & (data <= 90) & ((after < 128) | (after == 0xC3)))
+        starts, ends = _runs(data, offsets)
+        keys, where, which = np.unique(hash_runs(data, starts, ends), return_index=True, return_inverse=True)
+        new = ~np.isin(keys, self.keys, assume_unique=True)
+        if len(self.keys) + new.sum() > KNOWN_RUNS:
+            self._forget()
+            new[:] = True
+        if new.any():
+            raw = data.tobytes()
+            spans = zip(starts[where[new]].tolist(), ends[where[new]].tolist(), strict=True)
+            self._learn(keys[new], [raw[a:b].decode() for a, b in spans])
+        at = np.searchsorted(self.keys, keys)[which]
+        sizes = self.size[at]
+        total = np.append(0, np.cumsum(sizes))
+        ids = self.ids[np.arange(total[-1]) + np.repeat(self.first[at] - total[:-1], sizes)]
+        bounds = total[np.searchsorted(starts, offsets)]
+        return [ids[a:b].tobytes() for a, b in itertools.pairwise(bounds.tolist())]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; null and empty texts have none."""
+        texts = pc.fill_null(texts, "")
+        if not self.by_run:
+            return [self._whole(text) for text in texts.to_pylist()]
+        if not self.special:
+            return self._by_run(texts)
+        special = pc.match_substring_regex(texts, self.special)
+        out = self._by_run(pc.if_else(special, "", texts))
+        for k in np.flatnonzero(special.to_numpy(zero_copy_only=False)):
+            out[k] = self._whole(texts[k].as_py())
+        return out
 
 
 class Packer:
@@ -190,16 +259,13 @@ def pack_documents(documents: DataFrame, tokenizer: str, window: int = WINDOW, e
         spec = documents.sparkSession.sparkContext.broadcast(file.read())  # a vocabulary, whatever the data's size
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder.of(spec.value)
+        encoder = RunEncoder.of(spec.value)
         end = np.array([end_id], "<u4").tobytes()
         packer = Packer(window, TaskContext.get().partitionId() << 33)
-        for batch in batches:
-            for lo in range(0, len(batch), 500):
-                part = batch.slice(lo, 500)
-                texts = [x or "" for x in part["text"].to_pylist()]
-                for doc, ids in zip(part["doc_id"].to_pylist(), encoder.encode(texts), strict=True):
-                    packer.add(doc, ids + end)
-                yield packer.taken()
+        for batch in slices(batches, 200):
+            for doc, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]), strict=True):
+                packer.add(doc, ids + end)
+            yield packer.taken()
         packer.finish()
         yield packer.taken()
 

@@ -64,7 +64,7 @@ class Words:
         return self.data[self.starts[i] : self.ends[i]].tobytes().decode("utf-8", "replace")
 
 
-def _flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts and the byte offsets that part them."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     if isinstance(texts, pa.ChunkedArray):
@@ -88,17 +88,17 @@ def split_words(texts: pa.Array, lower: bool = True, keep_marks: bool = False) -
     """
     if lower:
         texts = pc.utf8_lower(texts)
-    data, offsets = _flat(texts)
+    data, offsets = flat_bytes(texts)
     inside = (_IS_TOKEN if keep_marks else _IS_WORD)[data]
     marks = np.flatnonzero(np.diff(inside, prepend=False, append=False))
     cut = offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < len(data)) & (np.diff(offsets[:-1]) > 0)]
     joined = np.repeat(cut[inside[cut] & inside[cut - 1]], 2)  # a word ends with its text
     marks = np.insert(marks, np.searchsorted(marks, joined), joined)
     starts, ends = marks[0::2], marks[1::2]
-    return Words(_hash_runs(data, starts, ends), np.searchsorted(starts, offsets), starts, ends, data)
+    return Words(hash_runs(data, starts, ends), np.searchsorted(starts, offsets), starts, ends, data)
 
 
-def _hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial hash of each byte run from running sums, mixed."""
     out = np.zeros(len(starts), dtype=np.uint64)
     lo = 0

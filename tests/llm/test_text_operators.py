@@ -1,6 +1,8 @@
 """Text operators against brute force and exact round trips. All texts, names
 and numbers are made up for the tests."""
 
+import os
+import random
 import re
 import zlib
 
@@ -87,6 +89,17 @@ def test_packer_keeps_every_id():
     assert all(s == 64 or s & (s - 1) == 0 for s in sizes)
 
 
+def test_runs_have_the_ids_of_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = packing.RunEncoder(file.read())
+    odd = ["J", "\u030c", "a", "É", "×", "=", "\u0338", "'", "s", "'t", "1", "½", "\xa0", " ", "\n", "\x1c", "-", ",", "中", "Σ", "İ", "<|endoftext|>", "<|", "K", "ﬁ", "ᄀ", "ᅡ"]
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(odd, k=rng.randrange(14))) for _ in range(5000)] + [None, ""]
+    whole = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert encoder.by_run
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts))] == whole
+
+
 def test_backoff_counts_other_documents(spark):
     rows = spark.createDataFrame([(1, "a b"), (2, "a b"), (3, None)], "doc_id long, text string")
     scores = {r["doc_id"]: r["log_score"] for r in backoff.score_documents(rows).collect()}
