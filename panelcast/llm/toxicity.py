@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.tables import read
-from panelcast.llm.words import _hash_runs, slices, split_words
+from panelcast.llm.words import hash_runs, slices, split_words
 
 #: The fit reads at most so many labelled documents of at most so many
 #: characters; every document is scored whole.
@@ -75,7 +75,7 @@ def tokens(texts: pa.Array) -> Tokens:
         ends[long] = starts[long] + LONGEST
     order = np.argsort(starts, kind="stable")
     starts, ends, owner = starts[order], ends[order], owner[order]
-    hashes = np.concatenate([_hash_runs(data, starts[k::2], ends[k::2]) for k in (0, 1)])
+    hashes = np.concatenate([hash_runs(data, starts[k::2], ends[k::2]) for k in (0, 1)])
     owner = np.concatenate([owner[0::2], owner[1::2]])
     starts, ends = np.concatenate([starts[0::2], starts[1::2]]), np.concatenate([ends[0::2], ends[1::2]])
     order = np.argsort(hashes, kind="stable")
