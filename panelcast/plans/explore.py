@@ -17,7 +17,7 @@ from panelcast.operators.geo import grid_histogram, map_points
 from panelcast.operators.panel import top_k_values, value_counts
 from panelcast.operators.resample import resample
 from panelcast.operators.stats import describe_columns, null_counts, table_shape, time_range
-from panelcast.plans.incidents import CLEAN_INCIDENTS_CTE, TOP_CATEGORIES_CTE, incidents
+from panelcast.plans.incidents import CLEAN_INCIDENTS_CTE, incidents
 from panelcast.session import work_path
 from panelcast.sources.tables import read_incident_feed
 
@@ -117,12 +117,22 @@ def incident_time_range(spark: SparkSession, source: str) -> DataFrame:
 
 # --------------------------------------------------------- clean table
 
-def category_frequencies(spark: SparkSession, source: str) -> DataFrame:
-    counts = value_counts(incidents(spark, source, ["primary_type"]), "primary_type", "incidents")
+def category_shares(clean: DataFrame) -> DataFrame:
+    """Incidents of each category and their share of all categorised ones."""
+    counts = value_counts(clean, "primary_type", "incidents")
     total = counts.agg(F.sum("incidents")).scalar()
     return counts.select("primary_type", "incidents", (F.col("incidents") / total).alias("share"))
 
 
+def category_frequencies(spark: SparkSession, source: str) -> DataFrame:
+    return category_shares(incidents(spark, source, ["primary_type"]))
+
+
+def ward_frequencies(spark: SparkSession, source: str) -> DataFrame:
+    """Incidents of each ward that has any."""
+    return value_counts(incidents(spark, source, ["ward"]), "ward", "incidents")
+
+
 def top_categories(spark: SparkSession, source: str, k: int = S.TOP_K) -> DataFrame:
     return top_k_values(incidents(spark, source, ["primary_type"]), "primary_type", k, "incidents")
 
@@ -154,12 +164,16 @@ def monthly_incident_counts(spark: SparkSession, source: str) -> DataFrame:
     return resample(incidents(spark, source, ["occurred_at"]), "occurred_at", "month")
 
 
-def ward_monthly_counts_by_category(spark: SparkSession, source: str, category: str = "THEFT") -> DataFrame:
-    rows = incidents(spark, source, ["occurred_at", "primary_type", "ward"]).where(
-        (F.col("primary_type") == category) & F.col("ward").isNotNull())
+def ward_months(clean: DataFrame, category: str) -> DataFrame:
+    """Monthly incidents of one category in each ward."""
+    rows = clean.where((F.col("primary_type") == category) & F.col("ward").isNotNull())
     return resample(rows, "occurred_at", "month", keys=("ward",))
 
 
+def ward_monthly_counts_by_category(spark: SparkSession, source: str, category: str = "THEFT") -> DataFrame:
+    return ward_months(incidents(spark, source, ["occurred_at", "primary_type", "ward"]), category)
+
+
 # Clean-table columns of the located-incident queries.
 LOCATED = ("occurred_at", "primary_type", "latitude", "longitude")
 
@@ -183,15 +197,19 @@ def recent_category_density(spark: SparkSession, source: str, category: str = "T
     return grid_histogram(rows, "longitude", "latitude", log_counts=False, **BOX)
 
 
-def sample_located_points(spark: SparkSession, source: str, n: int = 10000, seed: int = S.SEED,
-                          ref_lat: float = S.REF_LAT) -> DataFrame:
-    located = incidents(spark, source, ["latitude", "longitude", "ward"]).dropna(subset=["latitude", "longitude", "ward"])
+def located_sample(clean: DataFrame, n: int = 10000, seed: int = S.SEED, ref_lat: float = S.REF_LAT) -> DataFrame:
+    """A seeded sample of ``n`` located incidents as map points."""
+    located = clean.dropna(subset=["latitude", "longitude", "ward"])
     return map_points(sample_n(located, n, "incident_id", seed), "longitude", "latitude", ref_lat).select(
         "incident_id", "x", "y", "ward", "aspect")
 
 
+def sample_located_points(spark: SparkSession, source: str) -> DataFrame:
+    return located_sample(incidents(spark, source, ["latitude", "longitude", "ward"]))
+
+
 def head_earliest_incidents(spark: SparkSession, source: str, n: int = 5) -> DataFrame:
-    first = incidents(spark, source).orderBy("occurred_at", "incident_id").limit(n)
+    first = incidents(spark, source, ["occurred_at", "primary_type", "ward"]).orderBy("occurred_at", "incident_id").limit(n)
     # At most n rows after the limit.
     w = Window.orderBy("occurred_at", "incident_id")
     return first.select(F.row_number().over(w).cast("int").alias("rank"), "incident_id", "occurred_at",
@@ -201,20 +219,26 @@ def head_earliest_incidents(spark: SparkSession, source: str, n: int = 5) -> Dat
 def explore_incidents_report(spark: SparkSession, source: str) -> DataFrame:
     """Exploration job: writes each section of the profile of the clean
     incident table under the shared folder and returns an index of
-    (section, rows, path)."""
+    (section, rows, path). Versions are resolved once: every section reads
+    the clean table that the job writes first."""
+    clean_path = work_path(spark, source, "explore", "clean_incidents")
+    incidents(spark, source).write.mode("overwrite").parquet(clean_path)
+    clean = spark.read.parquet(clean_path)
+    raw_range = time_range(read_incident_feed(spark, source), "occurred_at", "raw")
     sections = {
-        "shape": table_shape(spark, incidents(spark, source)),
-        "describe": describe_incident_columns(spark, source),
-        "nulls": null_counts(incidents(spark, source)),
-        "time_range": incident_time_range(spark, source),
-        "daily": daily_incident_counts(spark, source),
-        "weekly": weekly_incident_counts(spark, source),
-        "monthly": monthly_incident_counts(spark, source),
-        "category_frequencies": category_frequencies(spark, source),
-        "location_frequencies": value_counts(incidents(spark, source), "location_description", "incidents"),
-        "ward_monthly_theft": ward_monthly_counts_by_category(spark, source, "THEFT"),
-        "located_sample": sample_located_points(spark, source),
-        "spatial_grid": spatial_grid_histogram(spark, source),
+        "shape": table_shape(spark, clean),
+        "describe": describe_columns(clean),
+        "nulls": null_counts(clean),
+        "time_range": raw_range.unionByName(time_range(clean, "occurred_at", "clean")),
+        "daily": resample(clean, "occurred_at", "day"),
+        "weekly": resample(clean, "occurred_at", "week"),
+        "monthly": resample(clean, "occurred_at", "month"),
+        "category_frequencies": category_shares(clean),
+        "ward_frequencies": value_counts(clean, "ward", "incidents"),
+        "location_frequencies": value_counts(clean, "location_description", "incidents"),
+        "ward_monthly_theft": ward_months(clean, "THEFT"),
+        "located_sample": located_sample(clean),
+        "spatial_grid": grid_histogram(clean, "longitude", "latitude", **BOX),
     }
     index = []
     for name, df in sections.items():
@@ -323,6 +347,11 @@ SELECT primary_type, count(*) AS incidents,
 FROM clean WHERE primary_type IS NOT NULL GROUP BY primary_type
 """
 
+WARD_FREQUENCIES_SQL = f"""
+WITH {CLEAN_INCIDENTS_CTE}
+SELECT ward, count(*) AS incidents FROM clean WHERE ward IS NOT NULL GROUP BY ward
+"""
+
 TOP_WARD_FOR_CATEGORY_SQL = f"""
 WITH {CLEAN_INCIDENTS_CTE}
 SELECT ward, count(*) AS total FROM clean WHERE primary_type = 'THEFT' AND ward IS NOT NULL
@@ -417,9 +446,6 @@ SELECT CAST(row_number() OVER (ORDER BY occurred_at, incident_id) AS INTEGER) AS
 FROM clean ORDER BY occurred_at, incident_id LIMIT 5
 """
 
-TOP_CATEGORIES_QUERY_SQL = f"WITH {CLEAN_INCIDENTS_CTE}, {TOP_CATEGORIES_CTE} SELECT * FROM topk"
-
-
 def _describe_sql() -> str:
     numeric = ["incident_id", "beat", "district", "ward", "community_area", "year", "latitude", "longitude"]
     textual = ["case_number", "block", "iucr", "primary_type", "description", "location_description", "arrest",

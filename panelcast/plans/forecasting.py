@@ -391,6 +391,25 @@ def last_value_baseline_scores(spark: SparkSession, source: str) -> DataFrame:
     return score(pairs, ["horizon"]).select("horizon", "n", "mae", "rmse", "r2")
 
 
+def fit_direct_neural_baseline_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Scores of the last-value forecast, the direct models and the network
+    side by side, per horizon, on the same validate rows."""
+    models, _ = direct_models(spark, source)
+    network_rows = network_validation_rows(spark, source)
+    last = F.col("count_0").cast("double")
+    forecasts = {
+        "last_value": network_rows.withColumns({f"{t}_pred": last for t in TARGETS}),
+        "direct": direct_validation_predictions(spark, source, models),
+        "network": network_rows,
+    }
+    table = None
+    for name, rows in forecasts.items():
+        scores = score(_horizon_pairs(rows), ["horizon"])
+        named = scores.select("horizon", "n", *[F.col(m).alias(f"{name}_{m}") for m in ("mae", "rmse", "r2")])
+        table = named if table is None else table.join(named.drop("n"), "horizon")
+    return table
+
+
 # ------------------------------------------------------------ report
 
 def validation_report(spark: SparkSession, source: str, incidents_source: str | None = None,

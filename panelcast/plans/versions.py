@@ -3,15 +3,18 @@ version-change audit and approximate feed statistics."""
 
 from __future__ import annotations
 
+import datetime as dt
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from panelcast.functions.timefns import month_start
+from panelcast import settings as S
+from panelcast.functions.timefns import month_start, ntz_literal
 from panelcast.operators.approx import approx_distinct, heavy_hitters
 from panelcast.operators.versions import VERSION_ORDER, ranked_row, version_changes
+from panelcast.plans.incidents import CURRENT_VERSION_CTE
 from panelcast.session import work_path
 from panelcast.sources.tables import read_incident_feed
 
@@ -103,9 +106,46 @@ def approx_top_categories(spark: SparkSession, source: str, k: int = 20) -> Data
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "primary_type", "estimate")
 
 
+def count_restatements(feed: DataFrame, before: dt.datetime, after: dt.datetime) -> DataFrame:
+    """Monthly (ward, category) counts that differ between what was known at
+    two times: each run sees the rows fetched before it, and of these the
+    current version of each incident.
+
+    One aggregate by incident finds both versions, so the feed is read and
+    shuffled once."""
+    row = ranked_row(("occurred_at", "primary_type", "ward"))
+    fetched = F.col("fetched_at")
+    known = feed.where(fetched < ntz_literal(after)).groupBy("incident_id").agg(
+        F.max(F.when(fetched < ntz_literal(before), row)).alias("_before"), F.max(row).alias("_after"))
+    versions = known.select(F.posexplode(F.array("_before", "_after")).alias("_run", "_v")).select("_run", "_v.*")
+    placed = versions.dropna(subset=["occurred_at", "ward", "primary_type"])
+    cells = placed.groupBy(month_start("occurred_at").alias("period"), "ward", "primary_type").agg(
+        F.count_if(F.col("_run") == 0).alias("count_before"), F.count_if(F.col("_run") == 1).alias("count_after"))
+    change = F.col("count_after") - F.col("count_before")
+    return cells.withColumn("change", change).where(F.col("change") != 0)
+
+
+def monthly_count_restatements(spark: SparkSession, source: str, before: dt.datetime = dt.datetime(2025, 2, 5),
+                               after: dt.datetime = S.AS_OF) -> DataFrame:
+    return count_restatements(read_incident_feed(spark, source), before, after)
+
+
 # ----------------------------------------------------- oracle SQL (DuckDB)
 
-from panelcast.plans.incidents import CURRENT_VERSION_CTE  # noqa: E402
+MONTHLY_COUNT_RESTATEMENTS_SQL = """
+WITH runs(run, run_at) AS (VALUES (0, TIMESTAMP '2025-02-05'), (1, TIMESTAMP '2025-03-05')),
+known AS (
+  SELECT run, occurred_at, primary_type, ward, row_number() OVER (PARTITION BY run, incident_id ORDER BY
+    updated_on DESC, fetched_at DESC, occurred_at DESC NULLS LAST, primary_type DESC NULLS LAST,
+    ward DESC NULLS LAST) AS rn
+  FROM incident_feed JOIN runs ON fetched_at < run_at),
+cells AS (
+  SELECT CAST(date_trunc('month', occurred_at) AS DATE) AS period, ward, primary_type,
+         count(*) FILTER (WHERE run = 0) AS count_before, count(*) FILTER (WHERE run = 1) AS count_after
+  FROM known WHERE rn = 1 AND occurred_at IS NOT NULL AND ward IS NOT NULL AND primary_type IS NOT NULL
+  GROUP BY ALL)
+SELECT *, count_after - count_before AS change FROM cells WHERE count_after <> count_before
+"""
 
 UPSERT_INCIDENT_VERSIONS_SQL = f"""
 WITH {CURRENT_VERSION_CTE},
