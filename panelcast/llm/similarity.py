@@ -6,7 +6,8 @@ under as many hash functions; two texts share a token as often as their
 Jaccard similarity says. A run then sends every text down a path: each step
 samples one token of those that have come the same way, and texts part unless
 they share it. Small buckets are compared by brute force, larger ones go on
-splitting, and runs are repeated until the target recall.
+splitting, and runs are repeated until the target recall. Texts of buckets
+that were split take more runs, as longer paths part similar texts more often.
 
 What the runs find are candidates. Exact shingle sets decide every link, in
 blocks of bounded size, so that no pair of texts is ever a row.
@@ -15,7 +16,7 @@ blocks of bounded size, so that no pair of texts is ever a row.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +38,22 @@ CANDIDATE = SIMILAR - 4 * math.sqrt(SIMILAR * (1 - SIMILAR) / TOKENS)
 _SEEDS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64) * np.uint64(PRIME)) | np.uint64(1)
 
 
-def runs_needed(similar: float = SIMILAR, recall: float = RECALL, steps: int = STEPS) -> int:
-    """Runs after which a pair of just that similarity has met in a bucket."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - similar**steps))
+def runs_needed(steps: int, recall: float, similar: float = SIMILAR) -> int:
+    """Runs after which a pair of just that similarity has met in a bucket.
+
+    The share of its TOKENS that are equal varies around the similarity.
+    """
+    equal = np.arange(TOKENS + 1)
+    chance = np.array([math.comb(TOKENS, k) for k in equal], float) * similar**equal * (1 - similar) ** (TOKENS - equal)
+    runs = 1
+    while chance @ (1 - (equal / TOKENS) ** steps) ** runs > 1 - recall:
+        runs += 1
+    return runs
+
+
+#: Runs of all texts, and of those whose buckets were split. A pair can be
+#: missed by either, so each may miss half of what the target allows.
+RUNS, SPLIT_RUNS = (runs_needed(steps, (1 + RECALL) / 2) for steps in (STEPS, STEPS + SPLITS))
 
 
 def sampled_tokens(texts: pa.Array) -> np.ndarray:
@@ -66,14 +80,17 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, TOKENS)
 
 
-def _starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        tokens = _matrix(batch["tokens"])
-        for run in range(runs_needed()):
-            paths = np.full(len(batch), run + 1, np.uint64)
-            for _ in range(STEPS):
-                paths = _step(paths, tokens)
-            yield pa.RecordBatch.from_arrays([pa.array(paths.view(np.int64)), batch["id"], batch["tokens"]], ["path", "id", "tokens"])
+def _starts(runs: range, steps: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = _matrix(batch["tokens"])
+            for run in runs:
+                paths = np.full(len(batch), run + 1, np.uint64)
+                for _ in range(steps):
+                    paths = _step(paths, tokens)
+                yield pa.RecordBatch.from_arrays([pa.array(paths.view(np.int64)), batch["id"], batch["tokens"]], ["path", "id", "tokens"])
+
+    return start
 
 
 def _further(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,23 +140,29 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield links(len(paths))
 
 
+def _compared(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links inside the small buckets, and the rows of the large ones."""
+    sizes = rows.groupBy("path").agg(F.count("*").alias("n"), F.min("id").alias("first")).filter("n > 1")
+    met = saved(rows.join(sizes, "path"), "buckets")
+    small = met.filter(F.col("n") <= BUCKET).select("path", "id", "tokens").repartition("path").sortWithinPartitions("path")
+    return small.mapInArrow(_compare, "a long, b long"), met.filter(F.col("n") > BUCKET)
+
+
 def candidates(texts: DataFrame) -> DataFrame:
     """Links (a, b) between texts (id, tokens) that may be similar."""
-    rows, found = texts.mapInArrow(_starts, "path long, id long, tokens binary"), None
-    for split in range(SPLITS + 1):
-        rows = saved(rows, "paths") if split else rows
-        sizes = rows.groupBy("path").agg(F.count("*").alias("n"), F.min("id").alias("first")).filter("n > 1")
-        met = saved(rows.join(sizes, "path"), "buckets")
-        small = met.filter(F.col("n") <= BUCKET).select("path", "id", "tokens").repartition("path").sortWithinPartitions("path")
-        links = small.mapInArrow(_compare, "a long, b long")
-        large = met.filter(F.col("n") > BUCKET)
-        if split == SPLITS:  # still together: texts that share this many tokens are near copies
-            links = links.union(large.select("id", "first"))
-        found = links if found is None else found.union(links)
-        if split < SPLITS and large.isEmpty():
-            break
-        rows = large.select("path", "id", "tokens").mapInArrow(_further, "path long, id long, tokens binary")
-    return found
+    schema = "path long, id long, tokens binary"
+    found, large = _compared(texts.mapInArrow(_starts(range(RUNS), STEPS), schema))
+    if large.isEmpty():
+        return found
+    again = texts.join(large.select("id").distinct(), "id", "left_semi").select("id", "tokens")
+    for split in range(1, SPLITS + 1):
+        rows = large.select("path", "id", "tokens").mapInArrow(_further, schema)
+        if split == SPLITS:  # the further runs go all the way at once
+            rows = rows.union(again.mapInArrow(_starts(range(RUNS, SPLIT_RUNS), STEPS + SPLITS), schema))
+        links, large = _compared(saved(rows, "paths"))
+        found = found.union(links)
+    # Still together: texts that share this many tokens are near copies.
+    return found.union(large.select("id", "first"))
 
 
 def _shared(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -35,6 +35,20 @@ def test_similar_documents_share_a_class(documents):
     assert similarity.link_similar(documents.limit(0)).count() == 0
 
 
+def test_similar_pair_among_texts_of_one_template(spark):
+    """Sampled tokens of 3,500 texts that share a template, too few to be
+    similar, and of one similar pair whose common tokens are the template's."""
+    rng = np.random.default_rng(33)  # this pair first shares a path of four steps in run 15
+    common = rng.permutation(similarity.TOKENS)[:52]
+    tokens = rng.integers(1 << 20, 1 << 32, (3502, similarity.TOKENS), dtype=np.uint32)
+    for row in tokens[2:]:
+        at = rng.permutation(similarity.TOKENS)[:29]
+        row[at] = at
+    tokens[:2, common] = common
+    texts = spark.createDataFrame(pa.table({"id": np.arange(3502), "tokens": pa.array([row.tobytes() for row in tokens], pa.binary())}))
+    assert {tuple(sorted(r)) for r in similarity.candidates(texts).filter("a != b").collect()} == {(0, 1)}
+
+
 def test_items_inside_long_documents(spark, documents):
     items = spark.createDataFrame([(1, words(2, 50)), (2, words(9, 50)), (3, None), (4, "")], "item_id long, text string")
     found = decontaminate.find_items(documents, items).collect()
