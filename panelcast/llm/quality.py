@@ -1,9 +1,10 @@
 """Quality classifier: perplexity under a model of trusted text.
 
 An interpolated modified Kneser-Ney trigram model is fitted for each language
-on documents labelled good. N-gram counts lie in tables sorted by hash, and
-every document's n-grams are joined to them shard by shard inside the tasks.
-A document is rejected when its perplexity lies above what the trusted
+on half of the documents labelled good. The model is partitioned by n-gram
+hash. Documents are grouped in blocks; each block sends its distinct n-grams,
+packed in arrays, to the shards that hold them, and gets their values back in
+the same order. A document is rejected when its perplexity lies above what the trusted
 documents of its language reach: symbols, shouting, tables of odd words.
 
 The fit leaves out words equal to the one before them, and scoring gives them
@@ -14,8 +15,8 @@ language's mean by ``PRIOR_WORDS`` words.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,36 +25,19 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.storage import saved
 from panelcast.llm.tables import read
-from panelcast.llm.words import PRIME, slices, split_words
+from panelcast.llm.words import PRIME, mix, slices, split_words
 
 ORDER = 3
-#: The fit reads at most so many trusted documents of at most so many
-#: characters each. This bounds the model; all else covers every document.
-SAMPLE_ROWS, SAMPLE_CHARS = 4000, 10_000
+#: Bytes of text in a block of documents, and in all blocks for each shard.
+BLOCK_BYTES, SHARD_BYTES = 6_000_000, 6_000_000
+#: N-grams put in one array on their way to the shards.
+PACKED = 1_000_000
 PRIOR_WORDS = 20
 #: The limit: this quantile of the trusted documents, moved away from their
 #: median by a share of the distance between the two.
 HIGH, MARGIN = 0.99, 0.5
 
 
-@dataclass
-class Level:
-    """N-grams of one length, sorted by hash, and the contexts they follow."""
-
-    grams: np.ndarray
-    discounted: np.ndarray
-    contexts: np.ndarray
-    left_over: np.ndarray
-
-
-def _join(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
-    """Values of the wanted hashes in a table sorted by hash."""
-    if not len(keys):
-        return np.full(len(wanted), missing, np.float32)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], np.float32(missing))
-
-
 def _read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes without repeats of the word before, the text of each, and
     the number of repeats left out of each text."""
@@ -64,72 +48,110 @@ def _read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return h[~again], owner[~again], np.bincount(owner[again], minlength=len(texts))
 
 
-def _chain(h: np.ndarray, at: np.ndarray, lo: int, hi: int) -> np.ndarray:
-    """Hash of the words from at + lo up to at + hi, exclusive."""
-    out = np.zeros(len(at), np.uint64)
-    for k in range(lo, hi):
-        out = out * np.uint64(PRIME) + h[at + k]
-    return out
+def _keys(lang: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
+    """48-bit keys of n-grams of a language, given word by word."""
+    out = lang.astype(np.uint64) + np.uint64(len(words))
+    for word in words:
+        out = mix(out * np.uint64(PRIME) + word)
+    return out >> np.uint64(16)
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """First all lowest bytes and so on, as shuffles compress equal ones away."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _from_planes(packed: bytes, kind: str) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind)[:, 0]
 
 
-def fit_model(texts: pa.Array, order: int = ORDER) -> list[Level]:
-    """Interpolated modified Kneser-Ney levels from unigrams to ``order``.
+def _dealt(block: int, keys: np.ndarray, values: np.ndarray | None, shards: int) -> list[dict]:
+    """Rows that bring sorted keys, and the model's values, to their shards."""
+    cuts = np.searchsorted(keys, np.array([(k << 48) // shards for k in range(shards + 1)], np.uint64))
+    return [
+        {"block": block, "shard": k, "keys": _planes(np.diff(keys[a:b], prepend=np.uint64(0))), "found": None if values is None else values[:, a:b].tobytes()}
+        for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b
+    ]
+
+
+def _look_up(group: pa.Table) -> pa.Table:
+    """Values of the n-grams that blocks ask for, from the model's of a shard.
+
+    An n-gram's own value and those it has as a context come in rows of
+    their own and are added; what the model lacks is zero.
+    """
+    keys = [np.cumsum(_from_planes(k, "<u8"), dtype=np.uint64) for k in group["keys"].to_pylist()]
+    found, blocks = group["found"].to_pylist(), group["block"].to_pylist()
+    held = [k for k, f in zip(keys, found, strict=True) if f is not None]
+    known, at = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_inverse=True)
+    values = np.concatenate([np.zeros((3, 0), np.float32), *(np.frombuffer(f, np.float32).reshape(3, -1) for f in found if f is not None)], axis=1)
+    table = np.array([np.bincount(at, v, len(known) + 1) for v in values], np.float32)  # the last one is for unknown n-grams
+    rows = []
+    for block, shard, wanted, own in zip(blocks, group["shard"].to_pylist(), keys, found, strict=True):
+        if own is None:
+            place = np.searchsorted(known, wanted)
+            place[np.append(known, np.uint64(0))[place] != wanted] = len(known)
+            rows.append({"block": block, "shard": shard, "keys": None, "found": table[:, place].tobytes()})
+    return pa.Table.from_pylist(rows, schema=_DEALT)
+
+
+def _positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word (c) with the two before it in its text (a, b), or nulls."""
+    for batch in slices(batches):
+        h, owner, _ = _read(batch["text"])
+        columns = [pa.array(batch["language"].to_numpy()[owner])]
+        for back in (2, 1):
+            before, first = np.roll(h, back), np.ones(len(h), bool)
+            first[back:] = owner[back:] != owner[:-back]
+            columns.append(pa.array(before.view(np.int64), mask=first))
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(h.view(np.int64))], ["language", "a", "b", "c"])
+
+
+def fit_model(texts: DataFrame) -> tuple[list[DataFrame], dict[int, tuple[float, float]]]:
+    """Interpolated modified Kneser-Ney model of texts (language, text).
 
     The highest level counts occurrences, the lower ones count how many
     different words an n-gram follows. Three discounts for counts of 1, 2 and
     3 or more come from the counts of counts.
+
+    Returns tables (language, a, b, c, own, total, left) of n-grams, whose
+    words are the last of a, b and c: the discounted count, and as a context
+    the sum of counts and the share left over. Then, for each language, the
+    sum of single words' counts and the probability of an unseen word.
     """
-    h, owner, _ = _read(texts)
-    levels: list[Level] = []
-    follows = None
-    for n in range(order, 0, -1):
+    names, tables = ["a", "b", "c"], []
+    grams = texts.mapInArrow(_positions, "language long, a long, b long, c long").groupBy("language", *names).agg(F.count("*").alias("n"))
+    for k in range(ORDER):
+        words = names[k:]
+        grams = saved(grams, "ngram-counts")
+        whole = grams.filter(F.col(words[0]).isNotNull())
+        of = whole.groupBy("language").agg(*[(F.count_if(F.col("n") == c) + 1).alias(f"of{c}") for c in (1, 2, 3, 4)])
+        base = F.expr("of1 / (of1 + 2 * of2)")
+        cuts = of.select("language", *[
+            F.greatest(F.lit(0.05), F.least(F.lit(c - 0.05), c - (c + 1) * base * F.col(f"of{c + 1}") / F.col(f"of{c}"))).alias(f"cut{c}") for c in (1, 2, 3)
+        ])
+        counted = whole.join(F.broadcast(cuts), "language").withColumn("taken", F.expr("CASE n WHEN 1 THEN cut1 WHEN 2 THEN cut2 ELSE cut3 END"))  # a row for each language
+        nothing, none = F.lit(0.0), F.lit(None).cast("long")
+        padded = [none.alias(x) for x in names[:k]]
+        tables.append(counted.select("language", *padded, *words, (F.col("n") - F.col("taken")).alias("own"), nothing.alias("total"), nothing.alias("left")))
+        sums = counted.groupBy("language", *words[:-1]).agg(F.sum("n").cast("double").alias("total"), (F.sum("taken") / F.sum("n")).alias("left"), F.count("*").alias("size"))
+        if len(words) == 1:
+            return tables, {r["language"]: (r["total"], r["left"] / (r["size"] + 1)) for r in sums.collect()}
+        moved = [F.col(x).alias(y) for x, y in zip(words[:-1], names[k + 1 :], strict=True)]
+        tables.append(sums.select("language", *[none.alias(x) for x in names[: k + 1]], *moved, nothing.alias("own"), "total", "left"))
+        # An n-gram that only starts texts follows nothing, and counts once.
+        grams = grams.groupBy("language", *words[1:]).agg(F.greatest(F.count(words[0]), F.lit(1)).alias("n"))
+
+
+def _ngrams(h: np.ndarray, owner: np.ndarray, lang: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """For each length, where the n-grams inside texts end, and their keys."""
+    ends, keys = [], []
+    for n in range(1, ORDER + 1):
         size = max(0, len(h) - n + 1)
-        at = np.flatnonzero(owner[:size] == owner[n - 1 :][:size])
-        full = _chain(h, at, 0, n)
-        sort = np.argsort(full, kind="stable")
-        full, at = full[sort], at[sort]
-        first = np.flatnonzero(np.diff(full, prepend=~full[:1]) != 0)
-        grams, at = full[first], at[first]
-        counts = np.diff(np.append(first, len(full)))
-        if follows is not None:
-            before = np.bincount(np.searchsorted(grams, follows), minlength=len(grams))
-            counts = np.maximum(before, 1)  # an n-gram that only starts texts follows nothing
-        follows = _chain(h, at, 1, n)
-        of = [np.count_nonzero(counts == c) + 1 for c in (1, 2, 3, 4)]
-        base = of[0] / (of[0] + 2 * of[1])
-        cut = np.array([c - (c + 1) * base * of[c] / of[c - 1] for c in (1, 2, 3)])
-        taken = np.clip(cut, 0.05, [0.95, 1.95, 2.95])[np.minimum(counts, 3) - 1]
-        contexts, inverse = _groups(_chain(h, at, 0, n - 1))
-        total = np.bincount(inverse, counts, len(contexts))
-        left = np.bincount(inverse, taken, len(contexts)) / total
-        levels.insert(0, Level(grams, ((counts - taken) / total[inverse]).astype(np.float32), contexts, left.astype(np.float32)))
-    return levels
-
-
-def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
-    new = np.diff(keys[order], prepend=~keys[order][:1]) != 0
-    inverse = np.empty(len(keys), np.int64)
-    inverse[order] = np.cumsum(new) - 1
-    return keys[order][new], inverse
-
-
-def surprise(levels: list[Level], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's summed negative log probability, and its number of words."""
-    h, owner, repeats = _read(texts)
-    unseen = levels[0].left_over[0] / (len(levels[0].grams) + 1) if len(levels[0].grams) else 1.0
-    p = _join(levels[0].grams, levels[0].discounted, h, 0) + np.float32(unseen)
-    for n, level in enumerate(levels[1:], start=2):
-        size = max(0, len(h) - n + 1)
-        at = np.flatnonzero(owner[:size] == owner[n - 1 :][:size])
-        context = _chain(h, at, 0, n - 1)
-        left = _join(level.contexts, level.left_over, context, -1)
-        known = left >= 0  # an unseen context leaves the shorter one's estimate as it is
-        at, context = at[known], context[known]
-        full = context * np.uint64(PRIME) + h[at + n - 1]
-        p[at + n - 1] = _join(level.grams, level.discounted, full, 0) + left[known] * p[at + n - 1]
-    nll = np.bincount(owner, -np.log(p), minlength=len(texts)) - repeats * np.log(unseen)
-    return nll, np.bincount(owner, minlength=len(texts)) + repeats
+        at = np.flatnonzero(owner[:size] == owner[n - 1 :][:size]) + n - 1
+        ends.append(at)
+        keys.append(_keys(lang[owner[at]], [h[at - k] for k in range(n - 1, -1, -1)]))
+    return ends, keys
 
 
 def _in_fit(doc_id: str = "doc_id") -> Column:
@@ -137,37 +159,76 @@ def _in_fit(doc_id: str = "doc_id") -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(2)) == 0
 
 
-def trusted_sample(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """A fixed, hash-ordered sample of documents labelled good: (lang, text)."""
-    good = (
-        labels.filter("quality = 1 AND doc_id IS NOT NULL").filter(_in_fit()).select("doc_id").distinct()
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
-    )
-    texts = documents.filter(F.length("text") <= SAMPLE_CHARS).select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), "text")
-    return texts.join(F.broadcast(good), "doc_id").select("lang", "text")  # at most SAMPLE_ROWS ids
-
-
 def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, lang, words, nll): the summed surprise of every document.
 
     Null texts count as empty, null languages as one language of their own.
     Documents in a language without trusted text get a null nll.
     """
-    sample = trusted_sample(documents, labels).toArrow().to_pandas()
-    fitted = {lang: fit_model(pa.array(part["text"])) for lang, part in sample.groupby("lang")}
-    models = documents.sparkSession.sparkContext.broadcast(fitted)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            langs = batch["lang"].to_numpy(zero_copy_only=False)
-            nll, words = np.full(len(langs), np.nan), np.zeros(len(langs), np.int64)
-            for lang, levels in models.value.items():
-                if len(rows := np.flatnonzero(langs == lang)):
-                    nll[rows], words[rows] = surprise(levels, batch["text"].take(pa.array(rows)))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["lang"], pa.array(words), pa.array(nll, from_pandas=True)], ["doc_id", "lang", "words", "nll"])
-
-    rows = documents.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), "text")
-    return rows.mapInArrow(score, "doc_id long, lang string, words long, nll double")
+    texts = documents.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = texts.withColumn("language", F.xxhash64("lang"))
+    good = labels.filter("quality = 1 AND doc_id IS NOT NULL").filter(_in_fit()).select("doc_id")
+    tables, languages = fit_model(texts.filter(_in_fit()).join(good, "doc_id", "left_semi").select("language", "text"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks, shards = math.ceil(size / BLOCK_BYTES) or 1, math.ceil(size / SHARD_BYTES) or 1
+    blocked = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, values, size = [], [], 0
+
+        def dealt() -> pa.RecordBatch:
+            joined = np.concatenate(keys)
+            order = np.argsort(joined)
+            return pa.RecordBatch.from_pylist(_dealt(-1, joined[order], np.concatenate(values, axis=1)[:, order], shards), schema=_DEALT)
+
+        for batch in batches:
+            if not len(batch):
+                continue
+            words = [batch[x].fill_null(0).to_numpy().view(np.uint64) for x in "abc" if batch[x].null_count < len(batch)]
+            keys.append(_keys(batch["language"].to_numpy().view(np.uint64), words))
+            values.append(np.array([batch[x].to_numpy() for x in ("own", "total", "left")], np.float32))
+            size += len(batch)
+            if size >= PACKED:
+                yield dealt()
+                keys, values, size = [], [], 0
+        if size:
+            yield dealt()
+
+    def ask(group: pa.Table) -> pa.Table:
+        h, owner, _ = _read(group["text"].combine_chunks())
+        _, keys = _ngrams(h, owner, group["language"].to_numpy().view(np.uint64))
+        return pa.Table.from_pylist(_dealt(group["block"][0].as_py(), np.unique(np.concatenate(keys)), None, shards), schema=_DEALT)
+
+    def score(group: pa.Table, answers: pa.Table) -> pa.Table:
+        h, owner, repeats = _read(group["text"].combine_chunks())
+        lang = group["language"].to_numpy()
+        ends, keys = _ngrams(h, owner, lang.view(np.uint64))
+        known = np.unique(np.concatenate(keys))
+        found = [np.frombuffer(x, np.float32).reshape(3, -1) for x in answers.sort_by("shard")["found"].to_pylist()]
+        own, total, left = np.concatenate([np.zeros((3, 0), np.float32), *found], axis=1)
+        sums, unseen = np.array([languages.get(x, (1.0, np.nan)) for x in lang.tolist()], float).reshape(-1, 2).T
+        at = [np.searchsorted(known, k) for k in keys]
+        p = own[at[0]] / sums[owner] + unseen[owner]
+        context = np.zeros(len(h), np.int64)
+        for n in range(1, ORDER):
+            context[ends[n - 1]] = at[n - 1]
+            before = context[ends[n] - 1]
+            seen = total[before] > 0  # an unseen context leaves the shorter one's estimate as it is
+            end, before = ends[n][seen], before[seen]
+            p[end] = own[at[n][seen]] / total[before] + left[before] * p[end]
+        nll = np.bincount(owner, -np.log(p), len(lang)) - repeats * np.log(unseen)
+        words = np.bincount(owner, minlength=len(lang)) + repeats
+        return pa.table({"doc_id": group["doc_id"], "lang": group["lang"], "words": words, "nll": pa.array(nll, from_pandas=True)})
+
+    schema = "block long, shard long, keys binary, found binary"
+    dealt = blocked.groupBy("block").applyInArrow(ask, schema)
+    for table in tables:
+        dealt = dealt.union(table.mapInArrow(pack, schema))
+    answers = dealt.groupBy("shard").applyInArrow(_look_up, schema)
+    return blocked.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, "doc_id long, lang string, words long, nll double")
+
+
+_DEALT = pa.schema([("block", pa.int64()), ("shard", pa.int64()), ("keys", pa.binary()), ("found", pa.binary())])
 
 
 def classify(documents: DataFrame, labels: DataFrame) -> DataFrame:

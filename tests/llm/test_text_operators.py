@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from panelcast.llm import archive, backoff, chat, decontaminate, packing, private, quality, similarity, toxicity
+from tests.llm import kneser_ney
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shingle string"
 
@@ -122,11 +123,32 @@ def test_backoff_counts_other_documents(spark):
 
 def test_perplexity_tells_junk_from_text():
     good = [" ".join(["the cat sat", "on the mat", "by the door"][(i + k) % 3] for k in range(20)) for i in range(50)]
-    model = quality.fit_model(pa.array(good))
-    nll, n = quality.surprise(model, pa.array([good[0], "zz## " * 60, None]))
+    model = kneser_ney.fit_model(pa.array(good))
+    nll, n = kneser_ney.surprise(model, pa.array([good[0], "zz## " * 60, None]))
     assert nll[0] / n[0] < nll[1] / n[1] and n[2] == nll[2] == 0
 
 
+def test_every_trusted_text_of_every_language_is_counted(spark):
+    """4,100 trusted texts of one language, ten of another, none of a third."""
+    rng = np.random.default_rng(4)
+    vocabulary = np.array(words(5, 60).split())
+    langs = ["en"] * 8200 + ["is"] * 20 + ["xx"] * 3
+    texts = [" ".join(rng.choice(vocabulary, rng.integers(0, 9))) for _ in langs]
+    texts[0], texts[8200], texts[5] = " ".join(rng.choice(vocabulary, 3000)), "zz## " * 60, None
+    rows = spark.createDataFrame(pa.table({"doc_id": np.arange(len(langs)), "lang": langs, "text": texts}))
+    labels = rows.filter("lang != 'xx'").selectExpr("doc_id", "1 AS quality")
+    fitted = {r["doc_id"] for r in labels.filter(quality._in_fit()).collect()}
+    scores = {r["doc_id"]: (r["words"], r["nll"]) for r in quality.score_documents(rows, labels).collect()}
+    assert len(scores) == len(langs) and len([k for k in fitted if k < 8200]) > 4000
+    for lang in ("en", "is"):
+        ids = [k for k, x in enumerate(langs) if x == lang]
+        model = kneser_ney.fit_model(pa.array([texts[k] for k in ids if k in fitted]))
+        nll, n = kneser_ney.surprise(model, pa.array([texts[k] for k in ids]))
+        assert [scores[k][0] for k in ids] == n.tolist()
+        assert [scores[k][1] for k in ids] == pytest.approx(nll.tolist(), rel=1e-4, abs=1e-4)
+    assert all(scores[k][1] is None for k in range(8220, 8223))
+
+
 def test_gapped_insults_are_found():
     clean = [words(k, 30) for k in range(200)]
     texts = [t + (" grumbler" if k % 4 < 2 else "") for k, t in enumerate(clean)]
