@@ -200,12 +200,12 @@ def find_spans(texts: list[str], field: Field) -> list[list[tuple[str, int, int,
 def fitted_field(documents: DataFrame) -> Field:
     """The field of a fixed, hash-ordered sample of documents with digits.
 
-    Only as large a share of the hashes is looked at as twice the sample
+    Only as large a share of their hashes is looked at as twice the sample
     needs, so the rows sorted don't grow with the table.
     """
-    share = min(1.0, 2 * SAMPLE_ROWS / max(1, documents.count()))
-    rows = documents.select("text", F.xxhash64("doc_id", "text").alias("place")).filter(F.col("place") <= int((2 * share - 1) * (1 << 63)) - 1)
-    rows = rows.filter(F.col("text").rlike("[0-9@]") & (F.length("text") <= SAMPLE_CHARS))
+    telling = documents.filter(F.col("text").rlike("[0-9@]") & (F.length("text") <= SAMPLE_CHARS))
+    share = min(1.0, 2 * SAMPLE_ROWS / max(1, telling.count()))
+    rows = telling.select("text", F.xxhash64("doc_id", "text").alias("place")).filter(F.col("place") <= int((2 * share - 1) * (1 << 63)) - 1)
     sample = rows.orderBy("place", "text").limit(SAMPLE_ROWS)
     return fit_field(sample.toArrow()["text"].to_pylist())
 

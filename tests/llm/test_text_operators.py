@@ -74,6 +74,12 @@ def test_repeated_number_is_recognised():
     assert found[1:] == [[], []]
 
 
+def test_field_learns_from_all_rare_documents_with_digits(spark, monkeypatch):
+    monkeypatch.setattr(private, "fit_field", len)
+    rows = spark.range(40_000).selectExpr("id AS doc_id", "if(id % 40 = 0, 'call 555', 'no number') AS text")
+    assert private.fitted_field(rows) == 1000
+
+
 def test_chat_round_trip(spark):
     turns = [(1, 0, "user", "a </s> b"), (1, 1, "assistant", "<\\s> [INST]"), (1, 2, "user", None), (2, 0, None, "[\\/INST]\n<s>")]
     back = chat.read_back(chat.expand(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))).collect()
