@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.packed import from_planes, planes
-from panelcast.llm.storage import saved
+from panelcast.llm.storage import forget, saved
 from panelcast.llm.tables import read
 from panelcast.llm.words import flat_bytes, hash_runs, slices
 
@@ -89,23 +89,25 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def ranked(table: DataFrame, *ties: str) -> DataFrame:
     """Add ``id``: the row's place by descending n, from 0, without gaps.
 
-    Spark sorts in ranges; each range's ids start after those before it.
+    Spark sorts in ranges; each range's ids start after those before it. The
+    result is saved.
     """
     order = saved(table.orderBy(F.desc("n"), *ties).withColumn("at", F.monotonically_increasing_id()), "ranks")
     ranges = order.groupBy(F.expr("shiftright(at, 33)").alias("range")).count()
     earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranges.select("range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))  # a row for each range
-    order = order.withColumn("range", F.expr("shiftright(at, 33)")).join(F.broadcast(ranges), "range")
-    return order.withColumn("id", F.expr("before + (at & 8589934591)")).drop("at", "range", "before")
+    numbered = order.withColumn("range", F.expr("shiftright(at, 33)")).join(F.broadcast(ranges), "range")
+    table = saved(numbered.withColumn("id", F.expr("before + (at & 8589934591)")).drop("at", "range", "before"), "frequent")
+    forget(order)
+    return table
 
 
 def frequent(parts: DataFrame, keys: list[str], least: int) -> tuple[DataFrame, DataFrame]:
     """Keys whose counts ``n`` add up to ``least`` or more, with ids by rank,
-    and the rows of ``parts`` that hold them, with the same ids."""
+    and the rows of ``parts`` that hold them."""
     total = F.sum("n").over(Window.partitionBy(*keys))
     often = saved(parts.withColumn("total", total).filter(F.col("total") >= least), "frequent-parts")
-    ids = saved(ranked(often.groupBy(*keys).agg(F.max("total").alias("n")), *keys), "frequent")
-    return ids, often.drop("n", "total").join(ids.drop("n"), keys)
+    return ranked(often.groupBy(*keys).agg(F.max("total").alias("n")), *keys), often
 
 
 def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -136,13 +138,26 @@ def _neighbours(words: np.ndarray, left: np.ndarray, size: int) -> np.ndarray:
     return np.flatnonzero((left[:n] >= 0) & (left[1 : n + 1] >= 0) & (words[size:] >= 0))
 
 
+def _closed(words: np.ndarray, *others: np.ndarray) -> list[np.ndarray]:
+    """Arrays without all but the first of several -1 in a row among words."""
+    keep = np.ones(len(words), bool)
+    keep[1:] = (words[1:] >= 0) | (words[:-1] >= 0)
+    return [x[keep] for x in (words, *others)]
+
+
+def _read(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of a block's words, and of the phrases that start with them; at
+    first these are the words themselves."""
+    words = from_planes(row["words"], "<i8")
+    return words, words if row["phrases"] is None else from_planes(row["phrases"], "<i8")
+
+
 def _to_ids(block: pa.Table, ids: pa.Table) -> pa.Table:
     """Ids of a block's words, -1 for rare ones and between pieces."""
     places = from_planes(block["places"][0].as_py(), "<i4")
     table = np.full(max(0, places.max(initial=-1)) + 2, -1, np.int64)  # the last one is for -1
     table[ids["place"].to_numpy()] = ids["id"].to_numpy()
-    packed = planes(table[places])
-    return pa.table({"block": block["block"], "words": [packed], "phrases": [packed]})
+    return pa.table({"block": block["block"], "words": [planes(*_closed(table[places]))], "phrases": pa.array([None], pa.binary())})
 
 
 def _pairs(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -151,7 +166,7 @@ def _pairs(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                ids, left = from_planes(row["words"], "<i8"), from_planes(row["phrases"], "<i8")
+                ids, left = _read(row)
                 at = _neighbours(ids, left, size)
                 a, b, n = count_pairs(left[at], ids[at + size])
                 yield pa.RecordBatch.from_pydict({"block": np.full(len(n), row["block"]), "a": a, "b": b, "n": n})
@@ -163,7 +178,7 @@ def _to_longer(size: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Replace ids of phrases of ``size`` words by those of one word more."""
 
     def replace(block: pa.Table, known: pa.Table) -> pa.Table:
-        ids, left = (from_planes(block[x][0].as_py(), "<i8") for x in ("words", "phrases"))
+        ids, left = _read(block.to_pylist()[0])
         codes, new = _pair(known["a"].to_numpy(), known["b"].to_numpy()), known["id"].to_numpy()
         order = np.argsort(codes)
         codes, new = np.append(codes[order], -1), np.append(new[order], -1)
@@ -172,7 +187,11 @@ def _to_longer(size: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         place = np.searchsorted(codes[:-1], wanted)
         out = np.full(len(ids), -1, np.int64)
         out[at] = np.where(codes[place] == wanted, new[place], -1)
-        return pa.table({"block": block["block"], "words": block["words"], "phrases": [planes(out)]})
+        used = out >= 0  # words outside all phrases found can't be in longer ones
+        for _ in range(size):
+            used[1:] |= used[:-1].copy()
+        ids, out = _closed(np.where(used, ids, -1), out)
+        return pa.table({"block": block["block"], "words": [planes(ids)], "phrases": [planes(out)]})
 
     return replace
 
@@ -189,26 +208,31 @@ def frequent_phrases(texts: DataFrame, longest: int = LONGEST, least: int = LEAS
     schema = "lang string, size long, words array<string>, counts array<long>, places binary"
     blocks = saved(texts.mapInArrow(_blocks, schema).withColumn("block", F.monotonically_increasing_id()), "text-blocks")
     entries = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "entry"))
-    words, located = frequent(entries.select("block", "lang", F.col("entry.words").alias("word"), "place", F.col("entry.counts").alias("n")), ["lang", "word"], least)
+    words, parts = frequent(entries.select("block", "lang", F.col("entry.words").alias("word"), "place", F.col("entry.counts").alias("n")), ["lang", "word"], least)
     phrases = words.select("id", "lang", F.col("word").alias("phrase"), F.lit(1).alias("size"), "n")
     found = [phrases]
 
     kind = "block long, words binary, phrases binary"
-    grouped = blocks.select("block", "places").groupBy("block").cogroup(located.select("block", "place", "id").groupBy("block"))
-    encoded = saved(grouped.applyInArrow(_to_ids, kind), "word-ids")
+    known = parts.join(words, ["lang", "word"]).select("block", "place", "id")
+    encoded = saved(blocks.select("block", "places").groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_to_ids, kind), "word-ids")
+    sizes = saved(blocks.groupBy("lang").agg(F.sum("size").alias("n")), "word-numbers")
+    forget(parts, blocks)
     for size in range(1, longest):
-        ids, located = frequent(encoded.mapInArrow(_pairs(size), "block long, a long, b long, n long"), ["a", "b"], least)
+        ids, parts = frequent(encoded.mapInArrow(_pairs(size), "block long, a long, b long, n long"), ["a", "b"], least)
         longer = ids.join(phrases.select(F.col("id").alias("a"), "lang", "phrase"), "a").join(words.select(F.col("id").alias("b"), "word"), "b")
         phrases = saved(longer.select("id", "lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), F.lit(size + 1).alias("size"), "n"), "phrases")
         found.append(phrases)
-        if size + 1 == longest:
-            break
-        grouped = encoded.groupBy("block").cogroup(located.select("block", "a", "b", "id").groupBy("block"))
-        encoded = saved(grouped.applyInArrow(_to_longer(size), kind), "phrase-ids")
+        before = encoded
+        if size + 1 < longest:
+            known = parts.join(ids, ["a", "b"]).select("block", "a", "b", "id")
+            encoded = saved(before.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_to_longer(size), kind), "phrase-ids")
+        forget(parts, before, ids)
     every = found[0].drop("id")
     for phrases in found[1:]:
         every = every.unionByName(phrases.drop("id"))
-    return saved(every, "all-phrases"), blocks.groupBy("lang").agg(F.sum("size").alias("n"))
+    every = saved(every, "all-phrases")
+    forget(words, *found[1:])
+    return every, sizes
 
 
 def collocations(texts: DataFrame, longest: int = LONGEST, least: int = LEAST, reported: int = REPORTED) -> DataFrame:
