@@ -19,8 +19,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelcast.llm.packed import from_planes, planes
 from panelcast.llm.storage import forget, saved
@@ -32,7 +34,7 @@ LONGEST, LEAST = 4, 30
 #: Phrases reported for each language.
 REPORTED = 2000
 #: Bytes of text in a block; ids on each side of a tile.
-BLOCK_BYTES, TILE = 8_000_000, 128
+BLOCK_BYTES, TILE = 16_000_000, 128
 #: A pair's code holds the left id above this many bits for the right one.
 RIGHT_BITS = 30
 
@@ -56,7 +58,7 @@ def _encode(lang: str, texts: pa.Array) -> dict:
     offsets = np.concatenate([[0], np.cumsum(sizes)])
     letters = data[np.repeat(starts[first] - offsets[:-1], sizes) + np.arange(offsets[-1])]
     words = pa.LargeStringArray.from_buffers(len(known), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(letters))
-    piece = np.cumsum(_ENDS_PIECE[data])[starts]
+    piece = np.cumsum(_ENDS_PIECE[data], dtype=np.int32)[starts]
     places = np.insert(local.astype(np.int32), np.flatnonzero(np.diff(piece)) + 1, -1)
     return {"lang": lang, "size": len(local), "words": words.cast(pa.string()), "counts": np.bincount(local, minlength=len(known)), "places": planes(places)}
 
@@ -86,28 +88,43 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from encoded(waiting)
 
 
-def ranked(table: DataFrame, *ties: str) -> DataFrame:
-    """Add ``id``: the row's place by descending n, from 0, without gaps.
+def _numbered(keys: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Number the distinct keys of sorted rows from 0 in each range."""
 
-    Spark sorts in ranges; each range's ids start after those before it. The
-    result is saved.
-    """
-    order = saved(table.orderBy(F.desc("n"), *ties).withColumn("at", F.monotonically_increasing_id()), "ranks")
-    ranges = order.groupBy(F.expr("shiftright(at, 33)").alias("range")).count()
-    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = ranges.select("range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))  # a row for each range
-    numbered = order.withColumn("range", F.expr("shiftright(at, 33)")).join(F.broadcast(ranges), "range")
-    table = saved(numbered.withColumn("id", F.expr("before + (at & 8589934591)")).drop("at", "range", "before"), "frequent")
-    forget(order)
-    return table
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, place, task = None, -1, TaskContext.get().partitionId()
+        for batch in filter(len, batches):
+            columns = [batch[k] for k in keys]
+            first = np.zeros(len(batch), bool)
+            first[0] = last != [c[0].as_py() for c in columns]
+            for c in columns:
+                first[1:] |= pc.not_equal(c[1:], c[:-1]).to_numpy(zero_copy_only=False)
+            places = place + np.cumsum(first)
+            last, place = [c[-1].as_py() for c in columns], int(places[-1])
+            yield pa.RecordBatch.from_arrays([*batch.columns, np.full(len(batch), task), places, pa.array(first)], [*batch.schema.names, "range", "id", "first"])
+
+    return number
 
 
 def frequent(parts: DataFrame, keys: list[str], least: int) -> tuple[DataFrame, DataFrame]:
-    """Keys whose counts ``n`` add up to ``least`` or more, with ids by rank,
-    and the rows of ``parts`` that hold them."""
+    """The rows of ``parts`` whose keys' counts ``n`` add up to ``least`` or
+    more, with the sum as n, and the saved table that they are read from.
+
+    ``id`` is the key's place by descending count, from 0 without gaps;
+    ``first`` marks one row of each key. Spark sorts in ranges; each range's
+    ids start after those before it.
+    """
     total = F.sum("n").over(Window.partitionBy(*keys))
-    often = saved(parts.withColumn("total", total).filter(F.col("total") >= least), "frequent-parts")
-    return ranked(often.groupBy(*keys).agg(F.max("total").alias("n")), *keys), often
+    often = saved(parts.withColumn("n", total).filter(F.col("n") >= least), "frequent-parts")
+    order = often.orderBy(F.desc("n"), *keys)
+    schema = StructType(often.schema.fields).add("range", "long").add("id", "long").add("first", "boolean")
+    numbered = saved(order.mapInArrow(_numbered(keys), schema), "ranks")
+    forget(often)
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = numbered.groupBy("range").agg(F.max("id").alias("last"))
+    ranges = ranges.select("range", F.coalesce(F.sum(F.col("last") + 1).over(earlier), F.lit(0)).alias("before"))
+    rows = numbered.join(F.broadcast(ranges), "range")  # a row for each range
+    return rows.withColumn("id", F.col("id") + F.col("before")).drop("range", "before"), numbered
 
 
 def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -208,30 +225,30 @@ def frequent_phrases(texts: DataFrame, longest: int = LONGEST, least: int = LEAS
     schema = "lang string, size long, words array<string>, counts array<long>, places binary"
     blocks = saved(texts.mapInArrow(_blocks, schema).withColumn("block", F.monotonically_increasing_id()), "text-blocks")
     entries = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "entry"))
-    words, parts = frequent(entries.select("block", "lang", F.col("entry.words").alias("word"), "place", F.col("entry.counts").alias("n")), ["lang", "word"], least)
-    phrases = words.select("id", "lang", F.col("word").alias("phrase"), F.lit(1).alias("size"), "n")
-    found = [phrases]
-
-    kind = "block long, words binary, phrases binary"
-    known = parts.join(words, ["lang", "word"]).select("block", "place", "id")
-    encoded = saved(blocks.select("block", "places").groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_to_ids, kind), "word-ids")
+    parts = entries.select("block", "lang", F.col("entry.words").alias("phrase"), "place", F.col("entry.counts").alias("n"))
+    rows, table = frequent(parts, ["lang", "phrase"], least)
+    words = saved(rows.filter("first").select("id", "lang", "phrase", F.lit(1).alias("size"), "n"), "phrases")
+    kind, found = "block long, words binary, phrases binary", [words]
+    known = rows.select("block", "place", "id").groupBy("block")
+    encoded = saved(blocks.select("block", "places").groupBy("block").cogroup(known).applyInArrow(_to_ids, kind), "word-ids")
     sizes = saved(blocks.groupBy("lang").agg(F.sum("size").alias("n")), "word-numbers")
-    forget(parts, blocks)
+    forget(table, blocks)
     for size in range(1, longest):
-        ids, parts = frequent(encoded.mapInArrow(_pairs(size), "block long, a long, b long, n long"), ["a", "b"], least)
-        longer = ids.join(phrases.select(F.col("id").alias("a"), "lang", "phrase"), "a").join(words.select(F.col("id").alias("b"), "word"), "b")
-        phrases = saved(longer.select("id", "lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), F.lit(size + 1).alias("size"), "n"), "phrases")
-        found.append(phrases)
+        rows, table = frequent(encoded.mapInArrow(_pairs(size), "block long, a long, b long, n long"), ["a", "b"], least)
+        left = found[-1].select(F.col("id").alias("a"), "lang", F.col("phrase").alias("start"))
+        right = words.select(F.col("id").alias("b"), F.col("phrase").alias("word"))
+        longer = rows.filter("first").join(left, "a").join(right, "b")
+        found.append(saved(longer.select("id", "lang", F.concat_ws(" ", "start", "word").alias("phrase"), F.lit(size + 1).alias("size"), "n"), "phrases"))
         before = encoded
         if size + 1 < longest:
-            known = parts.join(ids, ["a", "b"]).select("block", "a", "b", "id")
-            encoded = saved(before.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_to_longer(size), kind), "phrase-ids")
-        forget(parts, before, ids)
+            known = rows.select("block", "a", "b", "id").groupBy("block")
+            encoded = saved(before.groupBy("block").cogroup(known).applyInArrow(_to_longer(size), kind), "phrase-ids")
+        forget(table, before)
     every = found[0].drop("id")
     for phrases in found[1:]:
         every = every.unionByName(phrases.drop("id"))
     every = saved(every, "all-phrases")
-    forget(words, *found[1:])
+    forget(*found)
     return every, sizes
 
 
