@@ -20,23 +20,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.packed import from_planes, planes
 from panelcast.llm.tables import read
 from panelcast.llm.words import ngrams, slices, split_words
 
 ORDER, BACKOFF = 3, 0.4
 #: Words in a block of documents, and distinct n-grams of blocks in a shard.
-#: A shard tells n-grams apart by 32 bits, so about one in a thousand shares
-#: its count with another; this share does not grow with the data.
 BLOCK_WORDS, SHARD_NGRAMS = 1_000_000, 4_000_000
+#: N-grams are told apart by so many bits of their hashes. Even among ten
+#: trillion different ones, only one in 7,000 shares its count with another.
+KEY_BITS = 56
 
 
-def _codes(texts: pa.Array, order: int, shards: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """For each length, codes of the n-grams (shard, then 32 bits) and texts."""
+def _codes(texts: pa.Array, order: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """For each length, the keys of the n-grams in order, and their texts."""
     words, codes, owners = split_words(texts), [], []
     for n in range(1, order + 1):
         hashes, owner = ngrams(words, n)
-        shard = ((hashes >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
-        codes.append(shard << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF))
+        codes.append(hashes >> np.uint64(64 - KEY_BITS))
         owners.append(owner)
     return codes, owners
 
@@ -114,17 +115,17 @@ def score_documents(documents: DataFrame, order: int = ORDER) -> DataFrame:
     blocked = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
 
     def collect(group: pa.Table) -> pa.Table:
-        codes, _ = _codes(group["text"].combine_chunks(), order, shards)
+        codes, _ = _codes(group["text"].combine_chunks(), order)
         codes, counts = _counted(np.concatenate(codes))
-        cuts = np.searchsorted(codes, np.arange(shards + 1, dtype=np.uint64) << np.uint64(32))
+        cuts = np.searchsorted(codes, np.array([(k << KEY_BITS) // shards for k in range(shards + 1)], np.uint64))
         rows = [
-            {"block": group["block"][0].as_py(), "shard": k, "ngrams": codes[a:b].astype("<u4").tobytes(), "counts": _packed(counts[a:b])}
+            {"block": group["block"][0].as_py(), "shard": k, "ngrams": planes(np.diff(codes[a:b], prepend=np.uint64(0))), "counts": _packed(counts[a:b])}
             for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b
         ]
         return pa.Table.from_pylist(rows, schema=_COUNTED)
 
     def add_up(group: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(x, "<u4") for x in group["ngrams"].to_pylist()]
+        parts = [np.cumsum(from_planes(x, "<u8"), dtype=np.uint64) for x in group["ngrams"].to_pylist()]
         counts = _unpacked(group["counts"].to_pylist())
         joined = np.concatenate(parts)
         sort = np.argsort(joined, kind="stable")
@@ -137,7 +138,7 @@ def score_documents(documents: DataFrame, order: int = ORDER) -> DataFrame:
         return pa.table({"block": group["block"], "shard": group["shard"], "totals": pa.array(packed, pa.binary())})
 
     def score(group: pa.Table, answers: pa.Table) -> pa.Table:
-        codes, owners = _codes(group["text"].combine_chunks(), order, shards)
+        codes, owners = _codes(group["text"].combine_chunks(), order)
         known, _ = _counted(np.concatenate(codes))
         totals = _unpacked(answers.sort_by("shard")["totals"].to_pylist())
         counts = []

@@ -6,7 +6,9 @@ contains most of that sample, however long the document is, so one document
 shingle found in a signature makes the pair a candidate. Items are partitioned
 by size: the signature grows until fewer than one contained item in a million
 can be missed, and the smallest items keep every shingle. Candidates are then
-verified by exact shingle containment.
+verified by exact shingle containment. An item of fewer words than a shingle
+is one short shingle, which is looked up among the documents' runs of as many
+words.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.shingles import shingle_hashes
+from panelcast.llm.shingles import SIZE, shingle_hashes, word_list
 from panelcast.llm.storage import saved
 from panelcast.llm.tables import read
 
@@ -43,15 +45,18 @@ def find_items(documents: DataFrame, items: DataFrame, contained: float = CONTAI
     Null and empty texts contain nothing and are contained in nothing.
     Repeated items each give their own row.
     """
-    items = items.select("item_id", "text").distinct().select("item_id", F.array_distinct(shingle_hashes("text")).alias("shingles"))
-    items = saved(items, "test-items").filter("size(shingles) > 0")
+    items = items.select("item_id", "text").distinct()
+    items = items.select("item_id", F.size(word_list(F.col("text"))).alias("words"), F.array_distinct(shingle_hashes("text")).alias("shingles"))
+    items = saved(items, "test-items").filter("words > 0")
+    short = [r["words"] for r in items.filter(F.col("words") < SIZE).select("words").distinct().collect()]
+    runs = F.concat(shingle_hashes("text"), *[shingle_hashes("text", n) for n in sorted(short)])
     probes = signatures(items, contained)
     if probes.count() <= BROADCAST_HASHES:
         probes = F.broadcast(probes)
     texts = documents.select("doc_id", "text")
-    hashes = texts.select("doc_id", F.explode_outer(shingle_hashes("text")).alias("shingle"))
+    hashes = texts.select("doc_id", F.explode_outer(runs).alias("shingle"))
     candidates = saved(hashes.join(probes, "shingle").select("doc_id", "item_id").distinct(), "candidates")
-    suspects = texts.join(candidates.select("doc_id").distinct(), "doc_id").select("doc_id", shingle_hashes("text").alias("whole"))
+    suspects = texts.join(candidates.select("doc_id").distinct(), "doc_id").select("doc_id", runs.alias("whole"))
     pairs = suspects.join(candidates, "doc_id").join(items, "item_id")
     share = F.size(F.array_intersect("shingles", "whole")) / F.size("shingles")
     return pairs.select("doc_id", "item_id", share.alias("containment")).filter(F.col("containment") >= contained)

@@ -62,7 +62,7 @@ def tokens(texts: pa.Array) -> Tokens:
     follows = np.zeros(len(starts), bool)
     follows[1:] = single[1:] & single[:-1] & (owner[1:] == owner[:-1])
     first = np.flatnonzero(~follows)
-    last = np.append(first[1:], len(starts)) - 1
+    last = np.append(first, len(starts))[1:] - 1
     short = np.flatnonzero(last - first == 1)  # two single characters stay apart
     extra = last[short]
     last[short] = first[short]

@@ -5,6 +5,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,12 @@ def test_items_inside_long_documents(spark, documents):
     assert {(r["doc_id"], r["item_id"], r["containment"]) for r in found} == {(3, 1, 1.0), (4, 1, 1.0)}
 
 
+def test_items_of_a_few_words(spark):
+    documents = spark.createDataFrame([(1, "so One, two three four five"), (2, "one two"), (3, "two one three"), (4, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "one two three four"), (2, "One two"), (3, "five"), (4, "four three")], "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in decontaminate.find_items(documents, items).collect()} == {(1, 1), (1, 2), (1, 3), (2, 2)}
+
+
 def test_patterns_equal_plain_expressions():
     rng = np.random.default_rng(5)
     parts = ["1", "4", "0", ".", "@", "a", "-", "+", " ", "b.c", "255"]
@@ -127,6 +134,28 @@ def test_backoff_counts_other_documents(spark):
     assert scores[1] == pytest.approx(np.log(1 / 2) + np.log(1 / 1)) and scores[3] == 0
 
 
+def test_backoff_equals_exact_counts(spark):
+    """Over a million different n-grams, counted plainly."""
+    rng = np.random.default_rng(11)
+    texts = [[f"w{w}" for w in (rng.zipf(1.3, 1500) % 200_000).tolist()] for _ in range(900)]
+    counts = Counter(tuple(t[i : i + n]) for t in texts for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    total, want = sum(map(len, texts)), {}
+    assert len(counts) > 1_000_000
+    for k, t in enumerate(texts):
+        own = Counter(tuple(t[i : i + n]) for n in (1, 2, 3) for i in range(len(t) - n + 1))
+        want[k] = 0.0
+        for i in range(len(t)):
+            p = max(counts[t[i],] - own[t[i],], 0.5) / (total - len(t))
+            for n in (2, 3):
+                gram = tuple(t[i - n + 1 : i + 1])
+                if i >= n - 1:
+                    seen = counts[gram] - own[gram]
+                    p = seen / (counts[gram[:-1]] - own[gram[:-1]]) if seen else backoff.BACKOFF * p
+            want[k] += np.log(p)
+    rows = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    assert {r["doc_id"]: r["log_score"] for r in backoff.score_documents(rows).collect()} == pytest.approx(want, rel=1e-9)
+
+
 def test_perplexity_tells_junk_from_text():
     good = [" ".join(["the cat sat", "on the mat", "by the door"][(i + k) % 3] for k in range(20)) for i in range(50)]
     model = kneser_ney.fit_model(pa.array(good))
@@ -162,3 +191,15 @@ def test_gapped_insults_are_found():
     found = toxicity.tokens(pa.array(["grum-bler", words(999, 1)]))
     scores = toxicity.word_scores(model.weights, found.letters)[found.word]
     assert scores[found.owner == 0].max() > scores[found.owner == 1].max()
+
+
+def test_texts_without_words_are_scored(spark):
+    """Whole slices of empty texts, no labels, and no documents."""
+    texts = [None, "", "  ", "\n"] * 300 + [f"you grumbler {words(k, 9)}" if k % 2 else words(k, 9) for k in range(60)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    labels = spark.createDataFrame([(1200 + k, k % 2) for k in range(60)], "doc_id long, toxic int")
+    for known in (labels, labels.limit(0)):
+        rows = toxicity.classify(documents, known).collect()
+        assert len(rows) == len(texts) and all(0 <= r["score"] <= 1 for r in rows)
+        assert not any(r["predicted"] for r in rows[:1200]) and len({r["score"] for r in rows[:1200]}) == 1
+    assert toxicity.classify(documents.limit(0), labels).count() == 0
