@@ -24,7 +24,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,20 +39,27 @@ def gbt(label: str = "label", prediction: str = "prediction", trees: int = S.GBT
                         featureSubsetStrategy=feature_subset, maxBins=max_bins, seed=seed, checkpointInterval=10)
 
 
-#: Partitions of a boosted model's training rows.
-FIT_TASKS = 1
+def least_squares(label: str = "label", prediction: str = "prediction") -> LinearRegression:
+    """Ordinary least squares with an intercept and no penalty."""
+    return LinearRegression(labelCol=label, predictionCol=prediction, featuresCol="features", regParam=0.0,
+                            fitIntercept=True, solver="normal")
 
 
-def fit_pipeline(train: DataFrame, features: Sequence[str], regressor: GBTRegressor,
+#: Partitions of a model's training rows, whatever the table's size or the
+#: cluster. Boosting samples rows by partition, so this number is part of a
+#: model's settings; raise it for large frames.
+FIT_TASKS = 8
+
+
+def fit_pipeline(train: DataFrame, features: Sequence[str], regressor: GBTRegressor | LinearRegression,
                  tasks: int = FIT_TASKS) -> PipelineModel:
     """Assemble ``features`` and fit ``regressor`` on a cached copy of the
     training rows (boosting reads them once per tree level).
 
-    Boosting runs several small jobs per tree, and its row sampling depends
-    on the partitions. The cached copy therefore has at most ``tasks`` of
-    them, whatever the number of rows; raise it for large frames."""
+    Rows are dealt to ``tasks`` partitions by a hash of all their values and
+    sorted there, so the same rows always give the same model."""
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error")
-    data = train.coalesce(tasks).persist()
+    data = train.repartition(tasks, F.xxhash64(*train.columns)).sortWithinPartitions(*train.columns).persist()
     try:
         return Pipeline(stages=[assembler, regressor]).fit(data)
     finally:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.panel import domain_array
@@ -75,6 +75,13 @@ def series_window(keys: Sequence[str] = SERIES, period: str = "period"):
     return Window.partitionBy(*keys).orderBy(period)
 
 
+def months_back(value: str, months: int, keys: Sequence[str] = SERIES, period: str = "period") -> Column:
+    """``value`` of the same series so many calendar months earlier; null
+    where that month has no row, unlike a lag by rows."""
+    month = F.year(period) * 12 + F.month(period)
+    return F.max(value).over(Window.partitionBy(*keys).orderBy(month).rangeBetween(-months, -months))
+
+
 def number_sorted(df: DataFrame, order: Sequence[str], name: str, parts: int | None = None) -> DataFrame:
     """Number rows 0..n-1 in ascending ``order`` without a single-partition
     window: a range exchange puts ordered key ranges in ordered partitions,

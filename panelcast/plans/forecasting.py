@@ -21,11 +21,12 @@ from panelcast import settings as S
 from panelcast.operators.evaluate import format_importances as _format_importances
 from panelcast.operators.evaluate import rollup, score
 from panelcast.operators.models import (
-    fit_many, fit_pipeline, gbt, holdout_curve, importances, network_outputs, predict, recursive_steps,
+    fit_many, fit_pipeline, gbt, holdout_curve, importances, least_squares, network_outputs, predict, recursive_steps,
     FIT_TASKS, scaling_stats, standardize, train_network, weights_from_table, weights_table,
 )
 from panelcast.operators.panel import number_rows
-from panelcast.operators.series import SERIES, category_codes, series_codes, series_window
+from panelcast.operators.series import SERIES, category_codes, months_back, series_codes, series_window
+from panelcast.plans.incidents import build_monthly_panel
 from panelcast.plans.published import counts, forecast_origins, history_windows, lag_matrix, lags_and_leads
 from panelcast.session import work_path
 from panelcast.sources.persist import load_model, read_meta, save_model, write_meta
@@ -54,27 +55,50 @@ def model_home(spark: SparkSession, source: str, name: str, settings: dict) -> s
 
 # ----------------------------------------------------------- recursive
 
+def fit_forecaster(train: DataFrame, codes: DataFrame, home: str, regressor, keys: Sequence[str] = SERIES,
+                   settings: dict | None = None, ahead: DataFrame | None = None):
+    """Fit a one-step ``regressor`` on ``train`` (the recursive features and
+    ``label``), save it under ``home`` with its feature order, lag count and
+    series codes, check that the saved model predicts the same, and return
+    the fitted one. Its forecasts of the rows ``ahead`` are saved beside it
+    as ``first_forecasts``, so that later jobs can compare with them."""
+    spark = train.sparkSession
+    model = fit_pipeline(train.select(*RECURSIVE_FEATURES, "label"), RECURSIVE_FEATURES, regressor)
+    meta = {"kind": "recursive", "features": RECURSIVE_FEATURES, "lags": S.LAGS, "keys": list(keys),
+            "tasks": FIT_TASKS, "settings": settings or {}}
+    tables = {"series_codes": codes}
+    if ahead is not None:
+        tables["first_forecasts"] = predict(model, ahead, "before").select(*keys, "origin", "before")
+    save_model(spark, model, home, meta, tables)
+    check_same_predictions(model, load_model(spark, home)[0], train.select(*RECURSIVE_FEATURES))
+    return model
+
+
+def boosted_trees(**gbt_kw):
+    return gbt(**gbt_settings(**gbt_kw))
+
+
 def recursive_forecaster(spark: SparkSession, source: str, cutoff: dt.date = S.CUTOFF, **gbt_kw):
     """The recursive forecaster for ``source``: loaded from the registry
-    when saved before, else fitted on the lag matrix, saved with its
-    feature order, lag count and series codes, and reload-checked."""
+    when saved before, else fitted on the lag matrix and saved."""
     settings = {**gbt_settings(**gbt_kw), "cutoff": cutoff.isoformat(), "lags": S.LAGS}
     home = model_home(spark, source, "recursive", settings)
     if read_meta(spark, home) is not None:
-        model, meta = load_model(spark, home)
-        return model, home
+        return load_model(spark, home)[0], home
     codes = series_codes(read_monthly_counts(spark, source))
     train = lag_matrix(counts(spark, source), codes, cutoff)
-    s = gbt_settings(**gbt_kw)
-    model = fit_pipeline(train, RECURSIVE_FEATURES, gbt(trees=s["trees"], depth=s["depth"], step=s["step"],
-                                                        subsample=s["subsample"],
-                                                        feature_subset=s["feature_subset"], seed=s["seed"]))
-    meta = {"kind": "recursive", "features": RECURSIVE_FEATURES, "lags": S.LAGS, "keys": list(SERIES),
-            "settings": settings}
-    save_model(spark, model, home, meta, {"series_codes": codes})
-    reloaded, _ = load_model(spark, home)
-    check_same_predictions(model, reloaded, train.select(*RECURSIVE_FEATURES))
-    return reloaded, home
+    ahead = first_steps(spark, source, codes)
+    return fit_forecaster(train, codes, home, boosted_trees(**gbt_kw), settings=settings, ahead=ahead), home
+
+
+def first_steps(spark: SparkSession, source: str, codes: DataFrame) -> DataFrame:
+    """Features of the month after every forecast origin, for the series with
+    a complete history there."""
+    windows = history_windows(counts(spark, source), forecast_origins(spark, source)).where(F.col("complete"))
+    target = F.add_months("origin", 1)
+    return windows.join(codes, list(SERIES)).select(
+        *SERIES, "origin", "series_code", *[F.col("history")[S.LAGS - k].alias(f"lag_{k}") for k in range(1, S.LAGS + 1)],
+        F.year(target).alias("year"), F.month(target).alias("month"))
 
 
 def check_same_predictions(a, b, rows: DataFrame) -> None:
@@ -121,6 +145,22 @@ def backtest_recursive_forecaster(spark: SparkSession, source: str) -> DataFrame
     return backtest(spark, source)
 
 
+def compare_regressors(spark: SparkSession, source: str, **gbt_kw) -> DataFrame:
+    """Backtest scores of boosted trees and of least squares, fitted on the
+    same rows, with the better one at each horizon marked."""
+    trees, home = recursive_forecaster(spark, source, **gbt_kw)
+    codes = spark.read.parquet(f"{home}/series_codes")
+    train = lag_matrix(counts(spark, source), codes)
+    linear = fit_forecaster(train, codes, work_path(spark, source, "models", "recursive-linear"), least_squares())
+    table = None
+    for name, model in {"boosted_trees": trees, "linear": linear}.items():
+        pairs = actual_pairs(backtest(spark, source, model, home), counts(spark, source))
+        scores = score(pairs, ["horizon"], "actual", "prediction").select(F.lit(name).alias("regressor"), "horizon", "n", "mae", "rmse", "r2")
+        table = scores if table is None else table.unionByName(scores)
+    better = Window.partitionBy("horizon").orderBy("mae", "regressor")  # two rows a horizon
+    return table.withColumn("best", F.row_number().over(better) == 1)
+
+
 def actual_pairs(forecasts: DataFrame, c: DataFrame) -> DataFrame:
     actual = c.select(*SERIES, F.col("period").alias("target_period"), F.col("count_0").cast("double").alias("actual"))
     return forecasts.join(actual, [*SERIES, "target_period"], "left")
@@ -141,23 +181,66 @@ def train_and_validate_recursive(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(work_path(spark, source, "recursive_scores"))
 
 
+PANEL_SERIES = ("ward", "primary_type")
+
+
+def panel_lags(panel: DataFrame) -> DataFrame:
+    """The panel's rows with the counts of the ``LAGS`` calendar months before
+    as lag_1, lag_2 and so on; a month that the panel lacks is null."""
+    lags = {f"lag_{k}": months_back("count_0", k, PANEL_SERIES).cast("double") for k in range(1, S.LAGS + 1)}
+    return panel.select(*PANEL_SERIES, "period", "split", "count_0").withColumns(lags)
+
+
+def panel_training_rows(panel: DataFrame, codes: DataFrame) -> DataFrame:
+    """One-step training rows of the months labelled ``train``."""
+    rows = panel_lags(panel).where(F.col("split") == "train").withColumn("label", F.col("count_0").cast("double"))
+    rows = rows.dropna(subset=[*[f"lag_{k}" for k in range(1, S.LAGS + 1)], "label"]).join(codes, list(PANEL_SERIES))
+    return rows.select(F.year("period").alias("year"), F.month("period").alias("month"),
+                       *[c for c in [*RECURSIVE_FEATURES, "label"] if c not in ("year", "month")])
+
+
+def panel_forecasts(panel: DataFrame, model, codes: DataFrame) -> DataFrame:
+    """Forecasts 1..``HORIZONS`` months ahead of every validate and forecast
+    month of the panel, beside the actual counts. An origin whose last
+    ``LAGS`` calendar months are not all in the panel gets nulls."""
+    rows = panel_lags(panel).where(F.col("split").isin("validate", "forecast"))
+    history = F.array(*[F.col(f"lag_{k}") for k in range(S.LAGS - 1, 0, -1)], F.col("count_0").cast("double"))
+    windows = rows.select(*PANEL_SERIES, F.col("period").alias("origin"), "split", history.alias("history"))
+    windows = windows.withColumn("complete", F.forall("history", lambda x: x.isNotNull())).join(codes, list(PANEL_SERIES))
+    steps = recursive_steps(model, windows, S.LAGS, S.HORIZONS, PANEL_SERIES)
+    actual = panel.select(*PANEL_SERIES, F.col("period").alias("target_period"), F.col("count_0").alias("actual"))
+    return steps.join(actual, [*PANEL_SERIES, "target_period"], "left").select(
+        *PANEL_SERIES, "origin", "horizon", "target_period", "actual", "prediction")
+
+
+def forecast_from_incident_feed(spark: SparkSession, source: str, regressor=None) -> DataFrame:
+    """The whole run on a raw incident feed: write the monthly panel, fit and
+    save one model for all its series, forecast, write the scores of the
+    validate origins per horizon, and return the forecasts."""
+    panel = build_monthly_panel(spark, source)
+    codes = series_codes(panel, PANEL_SERIES)
+    model = fit_forecaster(panel_training_rows(panel, codes), codes, work_path(spark, source, "models", "panel"),
+                           regressor or boosted_trees(), PANEL_SERIES)
+    path = work_path(spark, source, "panel_forecasts")
+    panel_forecasts(panel, model, codes).write.mode("overwrite").parquet(path)
+    forecasts = spark.read.parquet(path)
+    validate = panel.where(F.col("split") == "validate").select(F.col("period").alias("origin")).distinct()
+    scores = score(forecasts.join(F.broadcast(validate), "origin"), ["horizon"], "actual", "prediction")  # a few months
+    scores.write.mode("overwrite").parquet(work_path(spark, source, "panel_forecast_scores"))
+    return forecasts
+
+
 def save_and_reload_forecaster(spark: SparkSession, source: str, origin: dt.date = dt.date(2025, 2, 1)) -> DataFrame:
-    """Step-1 forecasts from ``origin`` with the fitted model and with a copy
-    reloaded from storage in a separate session; they must be equal."""
-    model, home = recursive_forecaster(spark, source)
-    codes = spark.read.parquet(f"{home}/series_codes")
-    origins = spark.createDataFrame([(origin,)], "origin date")
-    windows = history_windows(counts(spark, source), origins).where(F.col("complete")).join(codes, list(SERIES))
-    step = windows.select(*SERIES, "series_code", *[F.col("history")[S.LAGS - k].alias(f"lag_{k}")
-                                                    for k in range(1, S.LAGS + 1)],
-                          F.year(F.add_months(F.lit(origin), 1)).alias("year"),
-                          F.month(F.add_months(F.lit(origin), 1)).alias("month"))
-    other = spark.newSession()
-    reloaded, meta = load_model(other, home)
-    assert meta["features"] == RECURSIVE_FEATURES and meta["lags"] == S.LAGS
-    before = predict(model, step, "before")
-    both = predict(reloaded, before, "after")
-    return both.select(*SERIES, "before", "after")
+    """Step-1 forecasts from ``origin``: those that the fitted model made
+    before it was saved, and those of the model loaded in another session."""
+    _, home = recursive_forecaster(spark, source)
+    reloaded, meta = load_model(spark.newSession(), home)
+    if meta["features"] != RECURSIVE_FEATURES or meta["lags"] != S.LAGS:
+        raise ValueError(f"the model under {home} was saved with other features")
+    rows = first_steps(spark, source, spark.read.parquet(f"{home}/series_codes"))
+    after = predict(reloaded, rows.where(F.col("origin") == F.lit(origin)), "after")
+    before = spark.read.parquet(f"{home}/first_forecasts")
+    return before.join(after, [*SERIES, "origin"]).select(*SERIES, "before", "after")
 
 
 # -------------------------------------------------------------- direct

@@ -73,7 +73,18 @@ FORECAST_STORE = T.StructType([
     T.StructField("created_at", T.TimestampNTZType()),
 ])
 
+# Page requests of a feed fetched in time slices.
+FEED_REQUESTS = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("since", T.TimestampNTZType()),
+    T.StructField("until", T.TimestampNTZType()),
+    T.StructField("requested_at", T.TimestampNTZType()),
+    T.StructField("page_no", T.LongType()),
+])
+
 SCHEMAS = {
+    "feed_requests": FEED_REQUESTS,
     "incident_feed": INCIDENT_FEED,
     "feed_records": FEED_RECORDS,
     "monthly_counts": MONTHLY_COUNTS,
@@ -98,6 +109,10 @@ def read_feed_records(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "feed_records")
 
 
+def read_feed_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "feed_requests")
+
+
 def read_monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "monthly_counts")
 

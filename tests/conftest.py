@@ -13,7 +13,7 @@ import pytest
 
 from panelcast.session import build_session
 
-TABLES = ("incident_feed", "feed_records", "monthly_counts", "forecast_store")
+TABLES = ("incident_feed", "feed_records", "feed_requests", "monthly_counts", "forecast_store")
 
 
 def data_root() -> str:
