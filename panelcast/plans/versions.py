@@ -4,44 +4,23 @@ version-change audit and approximate feed statistics."""
 from __future__ import annotations
 
 import datetime as dt
-from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from panelcast import settings as S
 from panelcast.functions.timefns import month_start, ntz_literal
 from panelcast.operators.approx import approx_distinct, heavy_hitters
-from panelcast.operators.versions import VERSION_ORDER, ranked_row, version_changes
+from panelcast.operators.versions import version_changes
 from panelcast.plans.incidents import CURRENT_VERSION_CTE
 from panelcast.session import work_path
+from panelcast.sources.keyed import KeyedTable, merge_batch
 from panelcast.sources.tables import read_incident_feed
 
 UPSERT_COLUMNS = ["incident_id", "primary_type", "ward", "arrest", "occurred_at", "updated_on", "fetched_at",
                   "versions_seen"]
 
 
-def merge_batch(current: DataFrame | None, batch: DataFrame, key: str = "incident_id",
-                order: Sequence[str] = VERSION_ORDER) -> DataFrame:
-    """Merge one batch of deliveries into the current keyed table.
-
-    Per key the winning row is the greatest (order, rest of row) over the
-    stored row and the batch; ``versions_seen`` adds the batch's distinct
-    rows. Exact copies share their fetch time, so they always land in the
-    same batch and count once."""
-    cols = [c for c in batch.columns]
-    incoming = batch.groupBy(key).agg(
-        F.max(ranked_row(cols, tuple(order))).alias("_v"),
-        F.count_distinct(F.struct(*[F.col(c) for c in cols])).alias("_seen"))
-    if current is not None:
-        stored = current.select(key, ranked_row(cols, tuple(order)).alias("_v"),
-                                F.col("versions_seen").alias("_seen"))
-        incoming = incoming.unionByName(stored).groupBy(key).agg(
-            F.max("_v").alias("_v"), F.sum("_seen").alias("_seen"))
-    return incoming.select(*[F.col(f"_v.{c}").alias(c) for c in cols], F.col("_seen").alias("versions_seen"))
-
-
 def batch_bounds(feed: DataFrame, fetched: str = "fetched_at", unit: str = "year") -> list:
     """First and last fetch time of each batch (one unit of arrival time), in
     order: a handful of rows."""
@@ -50,36 +29,20 @@ def batch_bounds(feed: DataFrame, fetched: str = "fetched_at", unit: str = "year
     return [(r["first"], r["last"]) for r in spans.orderBy("b").collect()]
 
 
-def _commits(spark: SparkSession, target: str) -> list:
-    """Committed batches of a target table, oldest first. Each commit is its
-    own one-row JSON file, written after the table version it names."""
-    try:
-        rows = spark.read.schema("seq int, upto timestamp_ntz, path string").json(f"{target}/_commits/*").collect()
-    except AnalysisException:
-        return []
-    return sorted(({"seq": r["seq"], "upto": r["upto"], "path": r["path"]} for r in rows), key=lambda d: d["seq"])
-
-
 def upsert_in_batches(spark: SparkSession, feed: DataFrame, target: str, unit: str = "year",
                       key: str = "incident_id") -> DataFrame:
     """Apply the feed to the keyed table at ``target`` in fetch-time order,
-    one batch per ``unit`` of arrival time.
-
-    Each batch writes a new table version, then a commit record with the
-    latest fetch time it covers. A later run takes up the rows fetched after
-    the last commit, so no delivery is lost or applied twice; a version
-    written without its commit is simply rewritten. Returns the final version."""
-    done = _commits(spark, target)
-    current = spark.read.parquet(done[-1]["path"]) if done else None
-    rest = feed.where(F.col("fetched_at") > F.lit(done[-1]["upto"])) if done else feed
-    for seq, (first, last) in enumerate(batch_bounds(rest, unit=unit), start=len(done)):
-        batch = feed.where(F.col("fetched_at").between(F.lit(first), F.lit(last)))
-        path = f"{target}/v{seq:05d}"
-        merge_batch(current, batch, key).write.mode("overwrite").parquet(path)
-        (spark.createDataFrame([(seq, last, path)], "seq int, upto timestamp_ntz, path string").coalesce(1)
-         .write.mode("overwrite").json(f"{target}/_commits/{seq:05d}"))
-        current = spark.read.parquet(path)
-    return current
+    one batch per ``unit`` of arrival time, and return the table.
+
+    A later run starts at the last fetch time that was applied, that time
+    included: rows that arrived with it since are merged, and those applied
+    before change nothing. An empty feed leaves an empty table."""
+    table = KeyedTable(spark, target, key)
+    rest = feed if table.upto is None else feed.where(F.col("fetched_at") >= ntz_literal(table.upto))
+    for first, last in batch_bounds(rest, unit=unit):
+        table.merge(table.next_batch(), rest.where(F.col("fetched_at").between(ntz_literal(first), ntz_literal(last))), last)
+    current = table.current()
+    return merge_batch(None, feed.limit(0), key) if current is None else current
 
 
 def upsert_incident_versions(spark: SparkSession, source: str, unit: str = "year") -> DataFrame:
