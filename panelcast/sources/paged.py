@@ -13,10 +13,8 @@ slice, never the whole read.
 A fetcher is any picklable callable ``fetch(lo, hi, after, limit) ->
 (records, cursor)``: ``records`` are JSON-ready dicts in the feed's order,
 ``cursor`` is passed back as ``after`` for the next page (``None`` on the
-first). Two fetchers are provided: ``HttpJsonFetcher`` for a live query API
-(keyset paging on time and record id, so records tied on time never repeat
-or vanish at page edges), and ``TableFetcher``, which serves the same pages
-from a stored Parquet snapshot of the feed.
+first). ``HttpJsonFetcher`` queries a live API (keyset paging on time and
+record id, so records tied on time never repeat or vanish at page edges).
 """
 
 from __future__ import annotations
@@ -98,32 +96,6 @@ class HttpJsonFetcher:
         return records, cursor
 
 
-@dataclass
-class TableFetcher:
-    """Pages served from a stored Parquet snapshot of the feed: rows with
-    ``lo <= ts < hi`` (the time filter is pushed into the Parquet scan), in a
-    stable (time, id, file order) sort, ``limit`` at a time. The cursor is the
-    number of the slice's rows already returned, so exact duplicate rows are
-    each returned once."""
-
-    path: str
-    ts_field: str = "occurred_at"
-    id_field: str = "incident_id"
-
-    def __call__(self, lo: dt.datetime, hi: dt.datetime, after: Any, limit: int) -> tuple[list[dict], Any]:
-        import pyarrow.compute as pc
-        import pyarrow.dataset as ds
-
-        data = ds.dataset(self.path, format="parquet")
-        ts = ds.field(self.ts_field)
-        rows = data.to_table(filter=(ts >= pc.scalar(lo)) & (ts < pc.scalar(hi)))
-        order = pc.sort_indices(rows, sort_keys=[(self.ts_field, "ascending"), (self.id_field, "ascending")],
-                                null_placement="at_end")
-        offset = after or 0
-        page = rows.take(order).slice(offset, limit).to_pylist()
-        return page, offset + len(page)
-
-
 class _Slice(InputPartition):
     def __init__(self, slice_no: int, lo: dt.datetime, hi: dt.datetime):
         super().__init__(slice_no)
@@ -145,17 +117,16 @@ def paged_source(fetch: Fetch) -> type[DataSource]:
 
         def reader(self, schema) -> DataSourceReader:
             opts = self.options
-            return PagedReader(dt.datetime.fromisoformat(opts["since"]), dt.datetime.fromisoformat(opts["until"]),
-                               int(opts["slices"]), int(opts["page_size"]))
+            bounds = [(dt.datetime.fromisoformat(lo), dt.datetime.fromisoformat(hi)) for lo, hi in json.loads(opts["slices"])]
+            return PagedReader(bounds, int(opts["page_size"]))
 
     class PagedReader(DataSourceReader):
-        def __init__(self, since: dt.datetime, until: dt.datetime, slices: int, page_size: int):
-            self.since, self.until, self.slices, self.page_size = since, until, slices, page_size
+        def __init__(self, bounds: list[tuple[dt.datetime, dt.datetime]], page_size: int):
+            self.bounds, self.page_size = bounds, page_size
 
         def partitions(self) -> list[InputPartition]:
-            parts = time_slices(self.since, self.until, self.slices)
             # An empty window is one empty slice: a scan needs a partition.
-            return [_Slice(i, lo, hi) for i, (lo, hi) in enumerate(parts)] or [_Slice(0, self.since, self.since)]
+            return [_Slice(i, lo, hi) for i, (lo, hi) in enumerate(self.bounds or [(dt.datetime.min, dt.datetime.min)])]
 
         def read(self, partition: _Slice) -> Iterator[tuple]:
             if partition.hi <= partition.lo:
@@ -174,19 +145,21 @@ def paged_source(fetch: Fetch) -> type[DataSource]:
 
 
 def read_paged(spark: SparkSession, fetch: Fetch, since: dt.datetime, until: dt.datetime,
-               page_size: int = PAGE_SIZE, slices: int | None = None) -> DataFrame:
+               page_size: int = PAGE_SIZE, slices: int | list[tuple[dt.datetime, dt.datetime]] | None = None) -> DataFrame:
     """Every feed record with ``since <= time < until``, one row per record:
     its slice, page, position in the page, fetch time and JSON payload.
 
     ``slices`` defaults to four per core of the session, so the fetch
     parallelism follows the cluster; more slices mean shorter serial page
-    chains per task.
+    chains per task. Give their bounds instead of a number to split busy
+    periods, for example those of ``balanced_slices`` over the last fetch.
     """
     if page_size < 1:
         raise ValueError("page_size must be positive")
-    n = slices or 4 * spark.sparkContext.defaultParallelism
+    if not isinstance(slices, list):
+        slices = time_slices(since, until, slices or 4 * spark.sparkContext.defaultParallelism)
+    bounds = [(max(lo, since).isoformat(), min(hi, until).isoformat()) for lo, hi in slices]
     source = paged_source(fetch)
     spark.dataSource.register(source)
     return (spark.read.format(source.name())
-            .option("since", since.isoformat()).option("until", until.isoformat())
-            .option("slices", str(n)).option("page_size", str(page_size)).load())
+            .option("slices", json.dumps(bounds)).option("page_size", str(page_size)).load())

@@ -7,16 +7,44 @@ import datetime as dt
 import json
 import os
 import tempfile
+from dataclasses import dataclass
+from typing import Any
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from panelcast.sources.paged import HttpJsonFetcher, TableFetcher, read_paged, time_slices, to_payload
+from panelcast.sources.paged import HttpJsonFetcher, read_paged, time_slices, to_payload
 
 T0 = dt.datetime(2024, 1, 1)
 
 
+@dataclass
+class TableFetcher:
+    """Pages served from a stored Parquet snapshot of the feed: rows with
+    ``lo <= ts < hi`` (the time filter is pushed into the Parquet scan), in a
+    stable (time, id, file order) sort, ``limit`` at a time. The cursor is the
+    number of the slice's rows already returned, so exact duplicate rows are
+    each returned once."""
+
+    path: str
+    ts_field: str = "occurred_at"
+    id_field: str = "incident_id"
+
+    def __call__(self, lo: dt.datetime, hi: dt.datetime, after: Any, limit: int) -> tuple[list[dict], Any]:
+        import pyarrow.compute as pc
+        import pyarrow.dataset as ds
+
+        data = ds.dataset(self.path, format="parquet")
+        ts = ds.field(self.ts_field)
+        rows = data.to_table(filter=(ts >= pc.scalar(lo)) & (ts < pc.scalar(hi)))
+        order = pc.sort_indices(rows, sort_keys=[(self.ts_field, "ascending"), (self.id_field, "ascending")],
+                                null_placement="at_end")
+        offset = after or 0
+        page = rows.take(order).slice(offset, limit).to_pylist()
+        return page, offset + len(page)
+
+
 def feed_rows() -> list[dict]:
     """Small made-up incident rows: many rows tied on one time (across page
     edges), exact duplicates, null times and ids, and rows on the window and
@@ -70,6 +98,14 @@ def test_window_inside_history(spark, feed_path):
     assert collections.Counter(r.payload for r in df.collect()) == expected(lo, hi)
 
 
+def test_given_slices(spark, feed_path):
+    """Uneven bounds, the last of them past the window's end."""
+    edges = [T0, T0 + dt.timedelta(hours=5), T0 + dt.timedelta(hours=6), T0 + dt.timedelta(days=9)]
+    until = T0 + dt.timedelta(days=3)
+    df = read_paged(spark, TableFetcher(feed_path), T0, until, page_size=3, slices=list(zip(edges[:-1], edges[1:])))
+    assert collections.Counter(r.payload for r in df.collect()) == expected(T0, until)
+
+
 def test_empty_window(spark, feed_path):
     assert read_paged(spark, TableFetcher(feed_path), T0, T0, page_size=2, slices=4).count() == 0
 
