@@ -168,7 +168,7 @@ def _unpack(p: list) -> dict:
 
 
 def train_network(df: DataFrame, x_cols: Sequence[str], y_cols: Sequence[str], hidden: int, epochs: int,
-                  batch: int, seed: int, lr: float = 1e-3, shards: int = 4) -> dict:
+                  batch: int, seed: int, lr: float = 1e-3, shards: int = 4, epochs_seen: list | None = None) -> dict:
     """Data-parallel training of an MLP (one ReLU hidden layer, linear
     outputs, mean squared error, Adam) by per-epoch model averaging.
 
@@ -177,7 +177,8 @@ def train_network(df: DataFrame, x_cols: Sequence[str], y_cols: Sequence[str], h
     data and the seed, not on how the input was partitioned. Each task
     streams its Arrow batches and
     shuffles mini-batches within a batch, so its memory is one batch and
-    the weights, whatever the shard size."""
+    the weights, whatever the shard size. The weights after each epoch are
+    added to ``epochs_seen``."""
     spark = df.sparkSession
     xs, ys = list(x_cols), list(y_cols)
     data = (df.select(*[F.col(c).cast("double") for c in xs + ys])
@@ -245,12 +246,40 @@ def train_network(df: DataFrame, x_cols: Sequence[str], y_cols: Sequence[str], h
                 share = r["n"] / total
                 avg = {k: w[k] * share for k in w} if avg is None else {k: avg[k] + w[k] * share for k in w}
             weights = avg
+            if epochs_seen is not None:
+                epochs_seen.append(weights)
             bw.unpersist()
     finally:
         data.unpersist()
     return weights
 
 
+def epoch_losses(rows: DataFrame, x_cols: Sequence[str], y_cols: Sequence[str], epochs_seen: list[dict],
+                 group: str) -> DataFrame:
+    """(epoch, output, group, n, mse, mae) of a network as it stood after each
+    epoch, in one pass over ``rows``; null targets are left out.
+
+    Every task adds up the errors of its rows under all epochs' weights, so
+    only a few sums for each of them are shuffled."""
+    xs, ys = list(x_cols), list(y_cols)
+
+    def errors(frames):
+        for frame in frames:
+            for value, part in frame.groupby(group):
+                x, y = part[xs].to_numpy(float), part[ys].to_numpy(float)
+                for epoch, w in enumerate(epochs_seen, start=1):
+                    e = np.maximum(x @ w["w1"] + w["b1"], 0.0) @ w["w2"] + w["b2"] - y
+                    yield pd.DataFrame({"epoch": epoch, "output": range(1, len(ys) + 1), group: value, "n": (~np.isnan(e)).sum(0),
+                                        "squares": np.nansum(e * e, 0), "sizes": np.nansum(np.abs(e), 0)})
+
+    columns = [F.col(c).cast("double").alias(c) for c in xs + ys]
+    sums = rows.select(group, *columns).mapInPandas(
+        errors, f"epoch int, output int, {group} {rows.schema[group].dataType.simpleString()}, n long, squares double, sizes double")
+    total = F.nullif(F.sum("n"), F.lit(0))
+    return sums.groupBy("epoch", "output", group).agg(
+        F.sum("n").alias("n"), (F.sum("squares") / total).alias("mse"), (F.sum("sizes") / total).alias("mae"))
+
+
 def network_outputs(weights: dict, inputs: Sequence[Column]) -> list[Column]:
     """The network's outputs as column expressions over ``inputs``."""
     w1, b1, w2, b2 = weights["w1"], weights["b1"], weights["w2"], weights["b2"]

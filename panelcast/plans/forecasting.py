@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,7 +22,7 @@ from panelcast import settings as S
 from panelcast.operators.evaluate import format_importances as _format_importances
 from panelcast.operators.evaluate import rollup, score
 from panelcast.operators.models import (
-    fit_many, fit_pipeline, gbt, holdout_curve, importances, least_squares, network_outputs, predict, recursive_steps,
+    epoch_losses, fit_many, fit_pipeline, gbt, holdout_curve, importances, least_squares, network_outputs, predict, recursive_steps,
     FIT_TASKS, scaling_stats, standardize, train_network, weights_from_table, weights_table,
 )
 from panelcast.operators.panel import number_rows
@@ -267,6 +268,41 @@ def _present(cols: Sequence[str]):
     return cond
 
 
+def direct_job(panel: DataFrame, horizon: int, **gbt_kw) -> tuple:
+    """What to fit for one horizon: the rows with all features and the count
+    so many months later, cut to these columns, and the boosted trees."""
+    target = f"count_{horizon}"
+    train = panel.where(_present([*DIRECT_FEATURES, target])).select(*DIRECT_FEATURES, F.col(target).cast("double").alias(target))
+    return train, DIRECT_FEATURES, gbt(label=target, prediction=f"pred_{horizon}", **gbt_settings(**gbt_kw))
+
+
+def leak_free_scores(panel: DataFrame, cutoff: dt.date, last: dt.date, **gbt_kw) -> DataFrame:
+    """Scores of the direct models fitted on origins before ``cutoff``, with
+    and without those whose target month lies past it.
+
+    Both score the same pairs: origins from the cutoff on with target months
+    up to ``last``. A plain fit has seen counts of the months that it is
+    scored on; a purged one depends on nothing from the cutoff on."""
+    panel = panel.checkpoint()
+    cases = [(purged, h) for purged in (False, True) for h in range(1, S.HORIZONS + 1)]
+    before = {(purged, h): panel.where((F.add_months("period", h) if purged else F.col("period")) < F.lit(cutoff))
+              .where(F.col("period") < F.lit(cutoff)) for purged, h in cases}
+    jobs = {case: direct_job(before[case], case[1], **gbt_kw) for case in cases}
+    models, table = fit_many(jobs), None
+    for purged, h in cases:
+        held = panel.where((F.col("period") >= F.lit(cutoff)) & (F.add_months("period", h) <= F.lit(last)) & _present(DIRECT_FEATURES))
+        pairs = predict(models[purged, h], held, "prediction").withColumn("actual", F.col(f"count_{h}"))
+        named = score(pairs.withColumns({"purged": F.lit(purged), "horizon": F.lit(h)}), ["purged", "horizon"])
+        scores = jobs[purged, h][0].agg(F.count("*").alias("train_rows")).join(F.broadcast(named))  # one row each
+        table = scores if table is None else table.unionByName(scores)
+    return table.select("purged", "horizon", "train_rows", "n", "mae", "rmse", "r2")
+
+
+def leak_free_direct_scores(spark: SparkSession, source: str, cutoff: dt.date = dt.date(2024, 7, 1),
+                            last: dt.date = dt.date(2025, 2, 1), **gbt_kw) -> DataFrame:
+    return leak_free_scores(direct_panel(spark, source), cutoff, last, **gbt_kw)
+
+
 def direct_models(spark: SparkSession, source: str, cutoff: dt.date = S.CUTOFF, **gbt_kw) -> tuple[dict, str]:
     """One boosted model per horizon on the origin-month features, trained
     concurrently and kept in the registry."""
@@ -275,15 +311,7 @@ def direct_models(spark: SparkSession, source: str, cutoff: dt.date = S.CUTOFF,
     if read_meta(spark, f"{home}/h{S.HORIZONS}") is not None:
         return {h: load_model(spark, f"{home}/h{h}")[0] for h in range(1, S.HORIZONS + 1)}, home
     panel = direct_panel(spark, source).where(F.col("period") < F.lit(cutoff)).checkpoint()
-    s = gbt_settings(**gbt_kw)
-    jobs = {}
-    for h in range(1, S.HORIZONS + 1):
-        train = panel.where(_present([*DIRECT_FEATURES, f"count_{h}"])).withColumn(
-            f"count_{h}", F.col(f"count_{h}").cast("double"))
-        reg = gbt(label=f"count_{h}", prediction=f"pred_{h}", trees=s["trees"], depth=s["depth"], step=s["step"],
-                  subsample=s["subsample"], feature_subset=s["feature_subset"], seed=s["seed"])
-        jobs[h] = (train, DIRECT_FEATURES, reg)
-    models = fit_many(jobs)
+    models = fit_many({h: direct_job(panel, h, **gbt_kw) for h in range(1, S.HORIZONS + 1)})
     for h, m in models.items():
         save_model(spark, m, f"{home}/h{h}", {"kind": "direct", "horizon": h, "features": DIRECT_FEATURES,
                                                "settings": settings})
@@ -383,10 +411,12 @@ def standardize_features(spark: SparkSession, source: str) -> DataFrame:
 # ------------------------------------------------------------ network
 
 def network(spark: SparkSession, source: str, hidden: int = S.NN_HIDDEN, epochs: int = S.NN_EPOCHS,
-            batch: int = S.NN_BATCH, seed: int = S.SEED, cutoff: dt.date = S.CUTOFF) -> tuple[dict, dict, str]:
+            batch: int = S.NN_BATCH, seed: int = S.SEED, cutoff: dt.date = S.CUTOFF,
+            shards: int = S.NN_SHARDS) -> tuple[dict, dict, str]:
     """The multi-output network and its scaling statistics, from the
-    registry or trained data-parallel and saved with the category codes."""
-    settings = dict(hidden=hidden, epochs=epochs, batch=batch, seed=seed, cutoff=cutoff.isoformat())
+    registry or trained data-parallel in ``shards`` parts and saved with the
+    category codes and the weights after every epoch."""
+    settings = dict(hidden=hidden, epochs=epochs, batch=batch, seed=seed, cutoff=cutoff.isoformat(), shards=shards)
     home = model_home(spark, source, "network", settings)
     if read_meta(spark, home) is not None:
         return (weights_from_table(spark.read.parquet(f"{home}/weights")),
@@ -395,7 +425,9 @@ def network(spark: SparkSession, source: str, hidden: int = S.NN_HIDDEN, epochs:
     stats = _stats_dict(stats_df)
     train = standardize(scaling_rows(spark, source, cutoff), stats, SCALED)
     weights = train_network(train, [f"z_{c}" for c in DIRECT_FEATURES], [f"z_{c}" for c in TARGETS],
-                            hidden, epochs, batch, seed)
+                            hidden, epochs, batch, seed, shards=shards, epochs_seen=(seen := []))
+    stages = [weights_table(spark, w).withColumn("epoch", F.lit(i)) for i, w in enumerate(seen, start=1)]
+    reduce(DataFrame.unionByName, stages).coalesce(1).write.mode("overwrite").parquet(f"{home}/epochs")
     weights_table(spark, weights).write.mode("overwrite").parquet(f"{home}/weights")
     stats_df.write.mode("overwrite").parquet(f"{home}/scaling")
     category_codes(read_monthly_counts(spark, source)).write.mode("overwrite").parquet(f"{home}/category_codes")
@@ -438,6 +470,26 @@ def network_validation_scores(spark: SparkSession, source: str) -> DataFrame:
         "horizon", "n", "mae", "rmse", "r2")
 
 
+def network_loss_per_epoch(spark: SparkSession, source: str, cutoff: dt.date = S.CUTOFF) -> DataFrame:
+    """Loss of the network after each epoch and for each horizon, in scaled
+    units, on its training rows and on the origins from ``cutoff`` on."""
+    _, stats, home = network(spark, source, cutoff=cutoff)
+    saved = spark.read.parquet(f"{home}/epochs").toPandas()  # some hundred numbers an epoch
+    seen = [weights_from_table(spark.createDataFrame(w.drop(columns="epoch"))) for _, w in saved.groupby("epoch")]
+    held = direct_panel(spark, source).where((F.col("period") >= F.lit(cutoff)) & _present(DIRECT_FEATURES))
+    rows = scaling_rows(spark, source, cutoff).withColumn("held", F.lit(False)).select("held", *SCALED)
+    rows = standardize(rows.unionByName(held.withColumn("held", F.lit(True)).select("held", *SCALED)), stats, SCALED)
+    losses = epoch_losses(rows, [f"z_{c}" for c in DIRECT_FEATURES], [f"z_{c}" for c in TARGETS], seen, "held")
+
+    def only(held: bool, value: str):
+        return F.max(F.when(F.col("held") == held, F.col(value)))
+
+    return losses.groupBy("epoch", F.col("output").alias("horizon")).agg(
+        F.coalesce(only(False, "n"), F.lit(0)).alias("train_rows"), only(False, "mse").alias("train_mse"),
+        F.coalesce(only(True, "n"), F.lit(0)).alias("heldout_rows"), only(True, "mse").alias("heldout_mse"),
+        only(True, "mae").alias("heldout_mae"))
+
+
 def permutation_importance(spark: SparkSession, source: str, seed: int = S.SEED) -> DataFrame:
     """MAE lost per horizon when one input of the network is shuffled across
     validate rows. The shuffle pairs row i of one seeded hash order with row

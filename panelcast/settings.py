@@ -57,3 +57,5 @@ GBT_FEATURE_SUBSET = "0.8"
 NN_HIDDEN = 32
 NN_EPOCHS = 40
 NN_BATCH = 128
+# Parts of the training rows that learn side by side in each epoch.
+NN_SHARDS = 4

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.operators.models import least_squares
+from panelcast.operators.models import epoch_losses, least_squares, train_network
 from panelcast.operators.series import series_codes
 from panelcast.plans import forecasting, published
 from panelcast.sources.tables import read_monthly_counts
@@ -94,3 +94,51 @@ def test_reloaded_forecaster_equals_the_fitted_one(spark, sf001, monkeypatch):
     monkeypatch.setattr(forecasting, "gbt_settings", lambda **kw: dict(trees=3, depth=3, step=0.1, subsample=0.8, feature_subset="0.8", seed=1))
     rows = forecasting.save_and_reload_forecaster(spark, sf001).toPandas()
     assert len(rows) > 10 and (rows.before == rows.after).all() and rows.before.nunique() > 3
+
+
+def test_purged_scores_ignore_later_counts(spark, sf001):
+    """Counts from the cutoff on are made up anew; a purged model must not
+    change, so its forecasts of the same features stay the same."""
+    cutoff, last = dt.date(2024, 7, 1), dt.date(2025, 2, 1)
+    panel = forecasting.direct_panel(spark, sf001)
+    later = panel.withColumns({f"count_{h}": F.when(F.add_months("period", h) >= F.lit(cutoff), F.lit(h * 10))
+                              .otherwise(F.col(f"count_{h}")).cast("long") for h in range(1, 5)})
+    fits = [forecasting.direct_job(p.where(F.add_months("period", 2) < F.lit(cutoff)), 2, trees=3) for p in (panel, later)]
+    assert [sorted(t.collect()) for t, _, _ in fits[:1]] == [sorted(t.collect()) for t, _, _ in fits[1:]]
+    table = forecasting.leak_free_scores(panel, cutoff, last, trees=3).toPandas().set_index(["purged", "horizon"])
+    rows = panel.toPandas().dropna(subset=forecasting.DIRECT_FEATURES)
+    month = rows.period.map(lambda d: d.year * 12 + d.month)
+    for h in range(1, 5):
+        known = rows[f"count_{h}"].notna()
+        start, end = cutoff.year * 12 + cutoff.month, last.year * 12 + last.month
+        assert table.train_rows[False, h] == (known & (month < start)).sum()
+        assert table.train_rows[True, h] == (known & (month + h < start)).sum()
+        assert table.n[False, h] == table.n[True, h] == (known & (month >= start) & (month + h <= end)).sum()
+
+
+def test_losses_per_epoch_equal_numpy(spark):
+    rng = np.random.default_rng(3)
+    values = rng.normal(size=(400, 4))
+    values[::7, 3] = np.nan
+    held = np.arange(400) % 3 == 0
+    rows = [(bool(h), *[None if np.isnan(x) else float(x) for x in v]) for h, v in zip(held, values)]
+    frame = spark.createDataFrame(rows, "held boolean, a double, b double, y double, z double")
+    seen = []
+    train_network(frame.dropna(), ["a", "b"], ["y", "z"], hidden=5, epochs=3, batch=32, seed=1, epochs_seen=seen)
+    losses = {(r["epoch"], r["output"], r["held"]): r for r in epoch_losses(frame, ["a", "b"], ["y", "z"], seen, "held").collect()}
+    assert len(losses) == 3 * 2 * 2
+    for (epoch, output, part), r in losses.items():
+        w = seen[epoch - 1]
+        guess = np.maximum(values[:, :2] @ w["w1"] + w["b1"], 0) @ w["w2"] + w["b2"]
+        e = (guess[:, output - 1] - values[:, output + 1])[held == part]
+        e = e[~np.isnan(e)]
+        assert (r["n"], r["mse"], r["mae"]) == (len(e), pytest.approx((e * e).mean()), pytest.approx(np.abs(e).mean()))
+
+
+def test_network_learns_over_its_epochs(spark, sf001):
+    losses = forecasting.network_loss_per_epoch(spark, sf001).toPandas()
+    assert len(losses) == 40 * 4 and (losses[losses.horizon > 2].heldout_rows == 0).all()
+    first, last = (losses[losses.epoch == e].train_mse.mean() for e in (1, 40))
+    assert last < 0.9 * first
+    scored = losses[losses.horizon <= 2]
+    assert (scored.heldout_mae ** 2 <= scored.heldout_mse + 1e-12).all()
