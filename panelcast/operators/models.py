@@ -163,32 +163,49 @@ def _pack(w: dict) -> list:
     return [w["w1"].tolist(), w["b1"].tolist(), w["w2"].tolist(), w["b2"].tolist()]
 
 
-def _unpack(p: list) -> dict:
-    return {"w1": np.array(p[0]), "b1": np.array(p[1]), "w2": np.array(p[2]), "b2": np.array(p[3])}
+def averaged(parts: DataFrame, shards: int, fan: int) -> np.ndarray:
+    """The mean of the flat weights ``w`` of numbered parts (shard, n, w),
+    each counting by its rows n.
+
+    Up to ``fan`` neighbours are averaged in one task, then up to ``fan`` of
+    their means, and so on; the driver gets the last ``fan`` or fewer. Sums
+    follow the parts' numbers, so the mean is the same in every run."""
+    def mean(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("shard")
+        n, w = frame["n"].to_numpy(), np.stack(frame["w"].to_numpy())
+        return pd.DataFrame({"shard": [frame["shard"].iloc[0] // fan], "n": [n.sum()], "w": [(n[:, None] * w).sum(axis=0) / n.sum()]})
+
+    while shards > fan:
+        parts = parts.groupBy(F.floor(F.col("shard") / fan)).applyInPandas(mean, parts.schema)
+        shards = -(-shards // fan)
+    return mean(parts.toPandas())["w"].iloc[0]
 
 
 def train_network(df: DataFrame, x_cols: Sequence[str], y_cols: Sequence[str], hidden: int, epochs: int,
-                  batch: int, seed: int, lr: float = 1e-3, shards: int = 4, epochs_seen: list | None = None) -> dict:
+                  batch: int, seed: int, lr: float = 1e-3, shards: int = 4, epochs_seen: list | None = None,
+                  fan: int = 32) -> dict:
     """Data-parallel training of an MLP (one ReLU hidden layer, linear
     outputs, mean squared error, Adam) by per-epoch model averaging.
 
     Rows are hashed into ``shards`` fixed parts and ordered within each by
     the same hash (then their values), so the result depends only on the
-    data and the seed, not on how the input was partitioned. Each task
-    streams its Arrow batches and
-    shuffles mini-batches within a batch, so its memory is one batch and
-    the weights, whatever the shard size. The weights after each epoch are
-    added to ``epochs_seen``."""
+    data, the seed and ``shards``, not on how the input was partitioned. Each
+    task streams its Arrow batches and shuffles mini-batches within a batch,
+    so its memory is one batch and the weights, whatever the shard size. The
+    parts' weights are averaged in a tree, ``fan`` at a time. The weights after
+    each epoch are added to ``epochs_seen``. Without rows, the weights stay as
+    they were drawn."""
     spark = df.sparkSession
     xs, ys = list(x_cols), list(y_cols)
     data = (df.select(*[F.col(c).cast("double") for c in xs + ys])
             .withColumn("_h", F.xxhash64(*[F.col(c) for c in xs + ys], F.lit(seed)))
-            .withColumn("_shard", F.pmod(F.col("_h"), F.lit(shards)))
-            .repartition(shards, "_shard")
+            .withColumn("_shard", F.pmod(F.col("_h"), F.lit(shards)).cast("int"))
+            .repartitionById(shards, "_shard")
             .sortWithinPartitions("_h", *xs, *ys)
             .drop("_h")
             .persist())
     weights = init_weights(len(xs), hidden, len(ys), seed)
+    rows = not data.isEmpty()
     try:
         for epoch in range(epochs):
             bw = spark.sparkContext.broadcast(json.dumps(_pack(weights)))
@@ -234,18 +251,12 @@ def train_network(df: DataFrame, x_cols: Sequence[str], y_cols: Sequence[str], h
                             params[i] = params[i] - lr * mh / (_np.sqrt(vh) + 1e-7)
                 if seen == 0:
                     return
-                packed = _json.dumps([params[0].tolist(), params[1].tolist(), params[2].tolist(),
-                                      params[3].tolist()])
-                yield _pd.DataFrame({"n": [seen], "w": [packed]})
-
-            parts = data.mapInPandas(local_epoch, "n long, w string").collect()
-            total = sum(r["n"] for r in parts)
-            avg = None
-            for r in parts:
-                w = _unpack(json.loads(r["w"]))
-                share = r["n"] / total
-                avg = {k: w[k] * share for k in w} if avg is None else {k: avg[k] + w[k] * share for k in w}
-            weights = avg
+                yield _pd.DataFrame({"shard": [shard], "n": [seen], "w": [_np.concatenate([a.ravel() for a in params])]})
+
+            if rows:
+                flat = averaged(data.mapInPandas(local_epoch, "shard long, n long, w array<double>"), shards, fan)
+                cuts = np.cumsum([a.size for a in weights.values()])[:-1]
+                weights = {k: part.reshape(a.shape) for (k, a), part in zip(weights.items(), np.split(flat, cuts))}
             if epochs_seen is not None:
                 epochs_seen.append(weights)
             bw.unpersist()

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.operators.models import (
-    fit_pipeline, gbt, holdout_curve, importances, init_weights, network_outputs, predict, recursive_steps,
+    averaged, fit_pipeline, gbt, holdout_curve, importances, init_weights, network_outputs, predict, recursive_steps,
     scaling_stats, standardize, train_network, weights_from_table, weights_table,
 )
 from panelcast.sources.persist import load_model, read_meta, save_model
@@ -124,6 +124,37 @@ def test_network_training_is_deterministic(spark):
         assert w1[k] == pytest.approx(w2[k])
 
 
+def test_weights_are_averaged_by_rows_in_a_tree(spark):
+    rng = np.random.default_rng(6)
+    parts = [(k, int(rng.integers(1, 99)), rng.normal(size=5).tolist()) for k in range(11) if k != 4]  # a part without rows
+    df = spark.createDataFrame(parts, "shard long, n long, w array<double>")
+    want = np.average([w for _, _, w in parts], axis=0, weights=[n for _, n, _ in parts])
+    for fan in (2, 3, 32):
+        assert averaged(df, 11, fan) == pytest.approx(want, rel=1e-12)
+
+
+def test_network_beats_the_last_value_on_seasonal_series(spark):
+    """Twenty made-up series with a yearly season; the last year is held out."""
+    rng = np.random.default_rng(9)
+    rows = []
+    for s in range(20):
+        y = np.sin(np.arange(180) * np.pi / 6 + s) + rng.normal(0, 0.1, 180)
+        rows += [(t, *map(float, y[t - 5 : t + 2])) for t in range(5, 179)]
+    lags = [f"lag_{k}" for k in range(5, -1, -1)]
+    df = spark.createDataFrame(rows, ["t", *lags, "next"])
+    weights = train_network(df.where("t < 167"), lags, ["next"], hidden=12, epochs=12, batch=16, seed=4, lr=1e-2, shards=6, fan=2)
+    error = df.where("t >= 167").select((network_outputs(weights, [F.col(c) for c in lags])[0] - F.col("next")).alias("e"),
+                                        (F.col("lag_0") - F.col("next")).alias("last"))
+    network, last = error.select(F.avg(F.abs("e")), F.avg(F.abs("last"))).first()
+    assert network < 0.6 * last
+
+
+def test_network_without_rows_keeps_its_first_weights(spark):
+    empty = spark.createDataFrame([], "a double, y double")
+    w, first = train_network(empty, ["a"], ["y"], hidden=3, epochs=2, batch=4, seed=1), init_weights(1, 3, 1, 1)
+    assert all((w[k] == first[k]).all() for k in w)
+
+
 def test_saved_forecaster_reloads_and_predicts_identically(spark, small_model):
     model, train = small_model
     home = os.path.join(tempfile.mkdtemp(prefix="panelcast-model-", dir="/tmp"), "m")
