@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.classes import connected
@@ -185,7 +185,11 @@ def _shared(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _verify(group: pa.Table) -> pa.Table:
-    """Exact links in one block or between two: (id, links, root)."""
+    """Exact links in one block or between two: (id, links, root).
+
+    A text that came once for each row that repeats it is taken once.
+    """
+    group = group.take(np.unique(group["id"].to_numpy(), return_index=True)[1])
     ids, copies = group["id"].to_numpy(), group["copies"].to_numpy()
     common, sizes = _shared(group["text"].combine_chunks())
     linked = common >= SIMILAR * (sizes[:, None] + sizes[None, :] - common) - 1e-6
@@ -198,18 +202,19 @@ def _verify(group: pa.Table) -> pa.Table:
     return pa.table({"id": ids, "links": linked @ copies, "root": ids[roots]})
 
 
-def link_similar(documents: DataFrame) -> DataFrame:
-    """(doc_id, class_id, n_links, text_id) for every document.
+def _text_digest() -> Column:
+    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
 
-    ``class_id`` is the smallest doc_id among all documents that are connected
-    by links, ``text_id`` the smallest with an equal text, and ``n_links``
-    counts the other documents of equal text or similarity 0.8 or more. Null
-    texts count as empty. Texts without words link only to equal ones.
-    Documents without an id are left out, as no link could name them; rows
-    that repeat an id count once for each text.
+
+def _linked(documents: DataFrame) -> DataFrame:
+    """The columns of ``link_similar``, each text's digest and its class's root.
+
+    A text goes by the smallest doc_id that has it. Where an id stands for
+    several texts, the others go by numbers made from their digests, so that
+    unlike texts of one id stay apart.
     """
     texts = documents.filter("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    keyed = texts.withColumn("digest", F.unhex(F.md5("text")))
+    keyed = texts.withColumn("digest", _text_digest())
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -217,32 +222,65 @@ def link_similar(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["digest"], pa.array([row.tobytes() for row in tokens], pa.binary())], ["doc_id", "digest", "tokens"])
 
     signed = saved(keyed.mapInArrow(sample, "doc_id long, digest binary, tokens binary"), "sampled-tokens")
-    equal = signed.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("tokens").alias("tokens"), F.count("*").alias("copies"))
-    equal = saved(equal, "equal-texts")
+    equal = signed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.first("tokens").alias("tokens"), F.count("*").alias("copies"))
+    several = signed.groupBy("doc_id").agg(F.min("digest").alias("least"), F.max("digest").alias("most")).filter("least != most")
+    equal = equal.join(several.select(F.col("doc_id").alias("first"), "least"), "first", "left")
+    number = F.xxhash64("digest").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)
+    equal = saved(equal.withColumn("id", F.when(F.col("digest") != F.col("least"), number).otherwise(F.col("first"))).drop("least"), "equal-texts")
     nothing = F.lit(bytes(4 * TOKENS))
     maybe = connected(candidates(equal.filter(F.col("tokens") != nothing).select("id", "tokens")))
 
     blocks = maybe.groupBy("root").agg(F.ceil(F.count("*") / BUCKET).alias("blocks"))
-    members = maybe.join(blocks, "root").join(equal.select("id", "digest", "copies"), "id")
+    members = maybe.join(blocks, "root").join(equal.select("id", "first", "digest", "copies"), "id")
     members = members.withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-    held = members.join(keyed.withColumnRenamed("doc_id", "id"), ["id", "digest"])
+    held = members.join(keyed.withColumnRenamed("doc_id", "first"), ["first", "digest"])
     held = held.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     pairs = held.select("root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "id", "copies", "text")
     checked = saved(pairs.groupBy("root", "i", "j").applyInArrow(_verify, "id long, links long, root long"), "checked-links")
 
-    classes = connected(checked.select(F.col("id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("root", "class_id")
+    classes = connected(checked.select(F.col("id").alias("a"), F.col("root").alias("b")))
     links = checked.groupBy("id").agg(F.sum("links").alias("links"))
-    texts = equal.join(classes, "id", "left").join(links, "id", "left")
-    texts = texts.select("digest", "id", "copies", F.coalesce("class_id", "id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
-    return signed.select("doc_id", "digest").join(texts, "digest").select(
-        "doc_id", "class_id", (F.col("links") + F.col("copies") - 1).alias("n_links"), F.col("id").alias("text_id")
+    texts = equal.drop("tokens").join(classes, "id", "left").join(links, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    numbered = texts.filter("id != first").groupBy("root").agg(F.min("first").alias("other"))
+    texts = texts.join(numbered, "root", "left").select(
+        "digest", "root", F.least("root", "other").alias("class_id"), F.col("first").alias("text_id"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
+    return signed.select("doc_id", "digest").join(texts, "digest")
+
+
+def link_similar(documents: DataFrame) -> DataFrame:
+    """(doc_id, class_id, n_links, text_id) for every document.
+
+    ``class_id`` is the smallest doc_id among all documents that are connected
+    by links, ``text_id`` the smallest with an equal text, and ``n_links``
+    counts the other documents of equal text or similarity 0.8 or more. Null
+    texts count as empty. Texts without words link only to equal ones.
+    Documents without an id are left out, as no link could name them; rows
+    that repeat an id count as documents of their own.
+    """
+    return _linked(documents).select("doc_id", "class_id", "n_links", "text_id")
 
 
 def keep_one(documents: DataFrame) -> DataFrame:
-    """One document of each class of similar ones, with all its columns."""
-    spare = link_similar(documents).filter("doc_id != class_id").select("doc_id")
-    return documents.join(spare, "doc_id", "left_anti").select(*documents.columns)
+    """One document of each class of similar ones, with all its columns.
+
+    The smallest doc_id stays. Of rows that repeat it with equal or similar
+    texts one stays; an id's unlike texts are judged apart. Documents without
+    an id are kept.
+    """
+    linked = saved(_linked(documents).select("doc_id", "digest", "root", "class_id"), "linked-documents")
+    key = ["doc_id", "_text_digest"]
+    linked = linked.withColumnRenamed("digest", "_text_digest")
+    rows = documents.withColumn("_text_digest", _text_digest())
+    kept = rows.join(linked.filter("doc_id != class_id").select(*key), key, "left_anti")
+    first = linked.filter("doc_id = class_id")
+    repeated = first.groupBy("doc_id", "root").agg(F.count("*").alias("n"), F.min("_text_digest").alias("_text_digest")).filter("n > 1")
+    if not repeated.isEmpty():
+        once = kept.join(repeated.select(*key), key, "left_semi").dropDuplicates(key)
+        others = first.join(repeated.select("doc_id", "root"), ["doc_id", "root"], "left_semi").select(*key)
+        kept = kept.join(others, key, "left_anti").unionByName(once)
+    return kept.select(*documents.columns)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

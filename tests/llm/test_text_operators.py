@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from panelcast.llm import archive, backoff, chat, decontaminate, packing, private, quality, similarity, toxicity
+from panelcast.llm import archive, backoff, chat, classes, decontaminate, packing, private, quality, similarity, toxicity
 from tests.llm import kneser_ney
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shingle string"
@@ -37,6 +37,33 @@ def test_similar_documents_share_a_class(documents):
     assert similarity.link_similar(documents.limit(0)).count() == 0
 
 
+def test_repeated_rows_and_ids_of_several_texts(spark):
+    a, b, c = words(21, 60), words(22, 60), words(23, 60)
+    rows = [(1, a), (1, a), (1, a + " end"), (1, b), (2, b + " end"), (2, c), (3, c), (4, c + " end"), (4, c + " end"), (None, a), (None, a)]
+    documents = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, digest string")
+    links = similarity.link_similar(documents).groupBy("doc_id", "class_id", "n_links").count().collect()
+    assert sorted(map(tuple, links)) == [(1, 1, 1, 1), (1, 1, 2, 3), (2, 1, 1, 1), (2, 2, 3, 1), (3, 2, 3, 1), (4, 2, 3, 2)]
+    kept = similarity.keep_one(documents)
+    found = Counter((r["doc_id"], r["text"].removesuffix(" end")) for r in kept.collect())
+    assert kept.columns == documents.columns and found == {(1, a): 1, (1, b): 1, (2, c): 1, (None, a): 2}
+
+
+@pytest.mark.parametrize("hub", [5, 1000])
+def test_connected_ids_reach_the_smallest(spark, monkeypatch, hub):
+    """Stars, a chain and random links, with and without hubs."""
+    monkeypatch.setattr(classes, "HUB", hub)
+    rng = np.random.default_rng(2)
+    links = [(100, k) for k in range(101, 160)] + [(k, 50) for k in range(60, 90)] + [(k, k + 1) for k in range(200, 230)]
+    links += [(89, 101), (7, 7)] + rng.integers(300, 400, (60, 2)).tolist()
+    roots = {k: k for a, b in links if a != b for k in (a, b)}
+    for _ in roots:
+        for a, b in links:
+            if a != b:
+                roots[a] = roots[b] = min(roots[a], roots[b])
+    found = classes.connected(spark.createDataFrame([tuple(x) for x in links], "a long, b long")).collect()
+    assert len(found) == len(roots) and dict(map(tuple, found)) == roots
+
+
 def test_similar_pair_among_texts_of_one_template(spark):
     """Sampled tokens of 3,500 texts that share a template, too few to be
     similar, and of one similar pair whose common tokens are the template's."""
