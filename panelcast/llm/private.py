@@ -93,13 +93,17 @@ def _shape(word: str) -> list[float]:
 
 
 def build_graph(texts: list[str], base: list[list[Span]]) -> Graph:
+    """The words that hold a digit or an at sign, labelled by the patterns.
+
+    No part of a text is searched twice, so the time is linear in its length.
+    """
     spans, shapes, labels, near, far = [], [], [], [], []
     for doc, (text, found) in enumerate(zip(texts, base, strict=True)):
         last, seen, k = None, {}, 0
         at = _TELLING.search(text)
         while at:
-            start = max(text.rfind(c, 0, at.start()) for c in " \t\n\r") + 1 if not last or last[1] <= at.start() else last[1]
-            start = max(start, last[1] if last else 0)
+            before = last[1] if last else 0
+            start = max(before, *(text.rfind(c, before, at.start()) + 1 for c in " \t\n\r"))
             word = _WORD.match(text, start) or _WORD.search(text, start)
             start, end = word.span()
             while k < len(found) and found[k][2] <= start:

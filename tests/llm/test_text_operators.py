@@ -10,8 +10,9 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from panelcast.llm import archive, backoff, chat, classes, decontaminate, packing, private, quality, similarity, toxicity
+from panelcast.llm import archive, backoff, chat, classes, decontaminate, packing, private, quality, similarity, sketches, toxicity
 from tests.llm import kneser_ney
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shingle string"
@@ -108,6 +109,42 @@ def test_repeated_number_is_recognised():
     assert found[1:] == [[], []]
 
 
+def test_words_with_digits_are_nodes():
+    """Also in a text of two million characters, which takes seconds."""
+    rng = np.random.default_rng(12)
+    for text in ["".join(rng.choice(list("ab1@ \n\t"), 40)) for _ in range(500)] + ["word7 and more text " * 100_000]:
+        spans = private.build_graph([text], [[]]).spans
+        assert [text[a:b] for _, a, b in spans] == [w for w in text.split() if re.search("[0-9@]", w)]
+
+
+def sketched(text):
+    """Five-word shingles of the lower-case words."""
+    found = re.findall(r"[^\W_]+", (text or "").lower())
+    return {tuple(found[i : i + 5]) for i in range(max(len(found) - 4, 1))} if found else set()
+
+
+def test_sketches_estimate_likeness_and_containment(spark):
+    long = words(31, 6000).split()
+    texts = [" ".join(long), " ".join(long[:1500]), " ".join(long[3000:] + words(32, 3000).split()), words(33, 800), "One, two", "one two", "", None]
+    rows = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "id long, text string").withColumn("sketch", sketches.sketch("text"))
+    pairs = rows.toDF("i", "_", "a").join(rows.toDF("j", "_", "b")).select(
+        "i", "j", sketches.likeness("a", "b").alias("like"), sketches.containment("a", "b").alias("part"), F.size("a").alias("n"))
+    for i, j, like, part, n in pairs.collect():
+        a, b = sketched(texts[i]), sketched(texts[j])
+        assert like == pytest.approx(len(a & b) / len(a | b) if a | b else 1, abs=0.06)
+        assert part == pytest.approx(len(a & b) / len(a) if a else 1, abs=0.12)
+        assert n == pytest.approx(len(a) / sketches.SCALE, rel=0.4) if len(a) > 1 else n == len(a)
+
+
+def test_sketches_merge(spark):
+    """The sketch of all shingles is the union of the parts' sketches."""
+    first, second = words(34, 900), words(35, 900)
+    joint = " ".join(first.split()[-4:] + second.split()[:4])
+    row = spark.createDataFrame([(first, second, joint, f"{first} {second}")], "a string, b string, c string, whole string")
+    a, b, c, whole = map(set, row.select(*(sketches.sketch(k) for k in row.columns)).first())
+    assert a | b <= whole <= a | b | c
+
+
 def test_field_learns_from_all_rare_documents_with_digits(spark, monkeypatch):
     monkeypatch.setattr(private, "fit_field", len)
     rows = spark.range(40_000).selectExpr("id AS doc_id", "if(id % 40 = 0, 'call 555', 'no number') AS text")
