@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelcast import settings as S
 from panelcast.functions.timefns import month_start, ntz_literal
 from panelcast.operators.approx import approx_distinct, heavy_hitters
-from panelcast.operators.versions import version_changes
+from panelcast.operators.versions import ranked_row, version_changes
 from panelcast.plans.incidents import CURRENT_VERSION_CTE
 from panelcast.session import work_path
 from panelcast.sources.keyed import KeyedTable, merge_batch
