@@ -142,3 +142,17 @@ def test_network_learns_over_its_epochs(spark, sf001):
     assert last < 0.9 * first
     scored = losses[losses.horizon <= 2]
     assert (scored.heldout_mae ** 2 <= scored.heldout_mse + 1e-12).all()
+
+
+def test_large_tables_train_the_network_in_more_parts(spark, sf001, monkeypatch):
+    parts = []
+
+    def stop(*args, shards, **kw):
+        parts.append(shards)
+        raise InterruptedError
+
+    monkeypatch.setattr(forecasting, "train_network", stop)
+    monkeypatch.setattr(forecasting.S, "NN_SHARD_ROWS", 100)
+    with pytest.raises(InterruptedError):
+        forecasting.network(spark, sf001)
+    assert parts == [-(-forecasting.scaling_rows(spark, sf001).count() // 100)] and parts[0] > 4
