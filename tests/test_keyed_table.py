@@ -105,3 +105,25 @@ def test_repeated_deliveries_count_once(spark, tmp_path):
         stream = jobs.read_landing(spark, at["landing"], spark.createDataFrame([], KIND).schema)
         jobs.watermarked_cell_counts(stream, at["out"], at["checkpoint"])
     assert [(r["period"], r["ward"], r["incidents"]) for r in spark.read.parquet(at["out"]).collect()] == [(dt.date(2024, 1, 1), 5, 2)]
+
+
+def test_large_parts_are_not_rewritten_with_every_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "SMALL_ROWS", 0)
+    monkeypatch.setattr(keyed, "MOST_FILES", 3)
+    table, written = keyed.KeyedTable(spark, str(tmp_path / "table"), parts=1), []
+    for number in range(5):
+        rows = [delivery(k, number, number) for k in (0, 100 + number, 100 + number)]
+        _, own = table.merge(number, spark.createDataFrame(rows, KIND))
+        written.append(own.count())
+    assert written == [2, 2, 2, 5, 2]  # the fourth batch takes in the three files before it
+    again = keyed.KeyedTable(spark, str(tmp_path / "table"))
+    assert wards(again.current()) == {0: (4, 5)} | {100 + k: (k, 1) for k in range(5)}
+
+
+def test_counts_follow_incidents_kept_in_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "SMALL_ROWS", 0)
+    at = {k: str(tmp_path / k) for k in ("landing", "cells", "checkpoint")}
+    for rows in ([delivery(1, 5, 3), delivery(2, 5, 1)], [delivery(1, 6, 2), delivery(2, 6, 2)], [delivery(2, 7, 4), delivery(3, 5, 4)]):
+        land(spark, at["landing"], rows)
+        jobs.cell_count_stream(jobs.read_landing(spark, at["landing"], spark.createDataFrame([], KIND).schema), at["cells"], at["checkpoint"])
+    assert {r["ward"]: r["incidents"] for r in jobs.current_counts(spark, at["cells"]).collect()} == {5: 2, 7: 1}
