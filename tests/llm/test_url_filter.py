@@ -4,6 +4,7 @@ up for the test."""
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast.llm import url_filter
 
@@ -51,3 +52,12 @@ def test_likelihoods_equal_a_plain_model():
         p = np.exp(likelihood)
         assert p.sum() + 129 * p[0] == pytest.approx(1)  # the other 129 bytes were never seen either
     assert url_filter.mean_likelihood(levels, pa.array([None, ""])).tolist() == [0, 0]
+
+
+def test_all_urls_teach_the_models(spark):
+    """Many URLs, and one of 3,000 characters."""
+    urls = spark.range(120_000).selectExpr(
+        "concat('x://a.com/', id, if(id = 2, repeat('/a', 1500), '')) AS url", "'a.com' AS host", "id % 2000 > 0 AS accepted")
+    models = url_filter.fit_models(urls)  # one host: none is kept back
+    for kind, levels in ((True, models.accepted), (False, models.rejected)):
+        assert levels[0].counts.sum() == urls.filter(F.col("accepted") == kind).agg(F.sum(F.length("url"))).first()[0]
