@@ -4,6 +4,7 @@ and numbers are made up for the tests."""
 import os
 import random
 import re
+import uuid
 import zlib
 from collections import Counter
 
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.llm import archive, backoff, chat, classes, decontaminate, packing, private, quality, similarity, sketches, toxicity
+from panelcast.llm import archive, backoff, chat, classes, decontaminate, packing, private, quality, similarity, sketches, storage, toxicity
 from tests.llm import kneser_ney
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shingle string"
@@ -267,3 +268,13 @@ def test_texts_without_words_are_scored(spark):
         assert len(rows) == len(texts) and all(0 <= r["score"] <= 1 for r in rows)
         assert not any(r["predicted"] for r in rows[:1200]) and len({r["score"] for r in rows[:1200]}) == 1
     assert toxicity.classify(documents.limit(0), labels).count() == 0
+
+
+def test_quality_scoring_leaves_only_scores_on_disk(spark, tmp_path, monkeypatch):
+    """Counts and the model are deleted, and every document is scored once."""
+    monkeypatch.setattr(quality, "BLOCK_BYTES", 2000)
+    monkeypatch.setattr(storage, "shared_folder", lambda _, job: f"{tmp_path}/{job}-{uuid.uuid4().hex}")
+    rows = spark.createDataFrame([(k, words(k, 60), "en") for k in range(100)], "doc_id long, text string, lang string")
+    scores = quality.score_documents(rows, rows.selectExpr("doc_id", "1 AS quality")).collect()
+    assert sorted(r["doc_id"] for r in scores) == list(range(100))
+    assert {p.name.rsplit("-", 1)[0] for p in tmp_path.iterdir()} == {"document-scores"}
