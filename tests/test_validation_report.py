@@ -1,4 +1,4 @@
-"""The validation report over the smallest tables."""
+"""The validation report over small tables."""
 
 from panelcast.plans import forecasting
 
