@@ -10,11 +10,12 @@ import os
 import tempfile
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from panelcast.operators.models import (
-    averaged, fit_pipeline, gbt, holdout_curve, importances, init_weights, network_outputs, predict, recursive_steps,
+    averaged, fit_pipeline, gbt, holdout_curve, importances, init_weights, network_outputs, number_blocks, predict, recursive_steps,
     scaling_stats, standardize, train_network, weights_from_table, weights_table,
 )
 from panelcast.sources.persist import load_model, read_meta, save_model
@@ -124,6 +125,33 @@ def test_network_training_is_deterministic(spark):
         assert w1[k] == pytest.approx(w2[k])
 
 
+def test_network_steps_are_those_of_adam(spark):
+    """One part and one epoch, beside each array's own Adam steps in numpy."""
+    values = np.random.default_rng(8).normal(size=(150, 3))
+    df = spark.createDataFrame([tuple(map(float, r)) for r in values], "a double, b double, y double")
+    got = train_network(df, ["a", "b"], ["y"], hidden=4, epochs=1, batch=40, seed=2, shards=1)
+    hashed = df.withColumn("_h", F.xxhash64("a", "b", "y", F.lit(2))).orderBy("_h").toPandas()[["a", "b", "y"]].to_numpy()
+    rows, w = hashed[np.random.default_rng([2, 0, 0, 0]).permutation(150)], init_weights(2, 4, 1, 2)
+    m, v = ({k: 0 * a for k, a in w.items()} for _ in range(2))
+    for t, start in enumerate(range(0, 150, 40), start=1):
+        x, y = rows[start : start + 40, :2], rows[start : start + 40, 2:]
+        h = x @ w["w1"] + w["b1"]
+        out = 2 * (np.maximum(h, 0) @ w["w2"] + w["b2"] - y) / len(x)
+        back = (out @ w["w2"].T) * (h > 0)
+        for k, g in {"w1": x.T @ back, "b1": back.sum(0), "w2": np.maximum(h, 0).T @ out, "b2": out.sum(0)}.items():
+            m[k], v[k] = 0.9 * m[k] + 0.1 * g, 0.999 * v[k] + 0.001 * g * g
+            w[k] = w[k] - 1e-3 * (m[k] / (1 - 0.9**t)) / (np.sqrt(v[k] / (1 - 0.999**t)) + 1e-7)
+    assert all(got[k] == pytest.approx(w[k], rel=1e-9) for k in w)
+
+
+def test_network_keeps_its_rows_as_blocks(spark):
+    """Each epoch reads the rows again: as columns they would be converted every time."""
+    frames = [pd.DataFrame({"_shard": [3] * n, "a": np.arange(n), "b": np.arange(n) / 2}) for n in (5, 0, 2)]
+    blocks = pd.concat(number_blocks(["a", "b"], "_shard")(iter(frames)))
+    assert blocks["shard"].tolist() == [3, 3]
+    assert [np.frombuffer(x).reshape(-1, 2).tolist() for x in blocks["numbers"]] == [[[k, k / 2] for k in range(n)] for n in (5, 2)]
+
+
 def test_weights_are_averaged_by_rows_in_a_tree(spark):
     rng = np.random.default_rng(6)
     parts = [(k, int(rng.integers(1, 99)), rng.normal(size=5).tolist()) for k in range(11) if k != 4]  # a part without rows

@@ -144,6 +144,14 @@ def test_network_learns_over_its_epochs(spark, sf001):
     assert (scored.heldout_mae ** 2 <= scored.heldout_mse + 1e-12).all()
 
 
+def test_epoch_losses_read_the_series_once(spark, sf001, monkeypatch):
+    """Besides the reading that the network is trained from."""
+    calls, panel = [], forecasting.direct_panel
+    monkeypatch.setattr(forecasting, "direct_panel", lambda *a: calls.append(panel(*a)) or calls[-1])
+    forecasting.network_loss_per_epoch(spark, sf001, cutoff=dt.date(2024, 12, 1)).collect()
+    assert len(calls) == 2
+
+
 def test_large_tables_train_the_network_in_more_parts(spark, sf001, monkeypatch):
     parts = []
 
