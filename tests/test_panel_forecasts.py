@@ -144,6 +144,15 @@ def test_network_learns_over_its_epochs(spark, sf001):
     assert (scored.heldout_mae ** 2 <= scored.heldout_mse + 1e-12).all()
 
 
+def test_horizons_share_their_held_out_rows(spark, sf001, monkeypatch):
+    """The series are not put together anew for each horizon's losses."""
+    plans = []
+    monkeypatch.setattr(forecasting, "holdout_curve", lambda model, rows, label: plans.append(
+        rows._jdf.queryExecution().optimizedPlan().toString()) or [0.0])
+    forecasting.holdout_losses(spark, sf001, dict.fromkeys(range(1, 5)))
+    assert len(plans) == 4 and not any("Window" in p for p in plans)
+
+
 def test_epoch_losses_read_the_series_once(spark, sf001, monkeypatch):
     """Besides the reading that the network is trained from."""
     calls, panel = [], forecasting.direct_panel
